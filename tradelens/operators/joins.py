@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension may have to be shipped to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    The size is checked with a bounded count (``limit(max_rows + 1)``), so the
+    check itself stays cheap. Larger inputs are returned unchanged and join by
+    shuffle; adaptive execution may still broadcast them if they turn out small.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
