@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WHITESPACE = re.compile(r"[ \t\n\r\f\v]+")
-
 
 def normalise_channel_name(name: str | None) -> str:
     """One spelling per shipping channel: NFC, no white space, lower case.
 
-    Null or a name that is empty after removing white space becomes 'unknown'.
+    Null, or a name that is empty once white space is removed, becomes 'unknown'.
     """
+    import re
+    import unicodedata
+
     if name is None:
         return "unknown"
-    key = _WHITESPACE.sub("", unicodedata.normalize("NFC", name)).lower()
+    key = re.sub(r"[ \t\n\r\f\v]+", "", unicodedata.normalize("NFC", name)).lower()
     return key or "unknown"
 
 
-@F.pandas_udf(T.StringType())
-def channel_key(names: pd.Series) -> pd.Series:
-    """Vectorised :func:`normalise_channel_name` (Arrow batches, not per-row calls)."""
-    return names.map(lambda v: normalise_channel_name(None if pd.isna(v) else v))
+def channel_key(names: Column) -> Column:
+    """Vectorised :func:`normalise_channel_name` over a string column (Arrow batches).
+
+    The function shipped to Python workers is built here and carries its own
+    logic, so workers need no copy of this package.
+    """
+
+    def normalise(batch: pd.Series) -> pd.Series:
+        import re
+        import unicodedata
+
+        space = re.compile(r"[ \t\n\r\f\v]+")
+
+        def one(v):
+            if v is None or (isinstance(v, float) and pd.isna(v)):
+                return "unknown"
+            return space.sub("", unicodedata.normalize("NFC", v)).lower() or "unknown"
+
+        return batch.map(one)
+
+    return F.pandas_udf(normalise, T.StringType())(names)

@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.config import ReportParams, standard_params
-from tradelens.operators import dimensions, finance, logistics, sales
+from tradelens.operators import (
+    ads,
+    approx,
+    buyers,
+    catalog,
+    delivery,
+    dimensions,
+    finance,
+    growth,
+    logistics,
+    quality,
+    sales,
+    sellers,
+    timeseries,
+)
 from tradelens.plans import reports
 from tradelens.sources.tables import Tables
 
@@ -193,3 +207,255 @@ def report_reconciliation(spark: SparkSession, root: str, params: ReportParams |
     """Cluster report summed over clusters against the platform report."""
     t, p = _setup(spark, root, params)
     return reports.report_reconciliation(reports.platform_growth_report(t, p), reports.cluster_growth_report(t, p))
+
+
+# Growth views -------------------------------------------------------------
+
+def growth_month_over_month(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Month-over-month growth of the platform report."""
+    t, p = _setup(spark, root, params)
+    return growth.growth_month_over_month(reports.platform_growth_report(t, p))
+
+
+def growth_year_over_year_by_cluster(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Year-over-year growth per cluster of the cluster report."""
+    t, p = _setup(spark, root, params)
+    return growth.growth_year_over_year_by_cluster(reports.cluster_growth_report(t, p))
+
+
+def cumulative_gmv_by_cluster(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Running GMV and orders per cluster."""
+    t, p = _setup(spark, root, params)
+    return growth.cumulative_gmv_by_cluster(reports.cluster_growth_report(t, p))
+
+
+def take_rate_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly take rate of the platform."""
+    t, p = _setup(spark, root, params)
+    return growth.take_rate_monthly(reports.platform_growth_report(t, p))
+
+
+def subsidy_ratio_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly subsidy ratio and net revenue of the platform."""
+    t, p = _setup(spark, root, params)
+    return growth.subsidy_ratio_monthly(reports.platform_growth_report(t, p))
+
+
+# Buyers and sellers -------------------------------------------------------
+
+def buyer_cohort_retention(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Buyer retention by first-order month."""
+    t, p = _setup(spark, root, params)
+    return buyers.buyer_cohort_retention(t.order_headers, p)
+
+
+def new_vs_returning_buyers(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """New and returning buyers per month."""
+    t, p = _setup(spark, root, params)
+    return buyers.new_vs_returning_buyers(t.order_headers, p)
+
+
+def buyer_rfm_segments(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Recency, frequency and monetary quintiles of buyers."""
+    t, p = _setup(spark, root, params)
+    return buyers.buyer_rfm_segments(t.order_headers, p)
+
+
+def seller_activity_churn(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Active, new, retained and churned sellers per month."""
+    t, p = _setup(spark, root, params)
+    return sellers.seller_activity_churn(t.order_headers, p)
+
+
+def shop_activity_streaks(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Runs of consecutive order days per shop."""
+    t, p = _setup(spark, root, params)
+    return sellers.shop_activity_streaks(t.order_headers, p)
+
+
+def shop_cb_status_periods(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Validity periods of each shop's cross-border flag."""
+    t, _ = _setup(spark, root, params)
+    return sellers.shop_cb_status_periods(t.shop_days)
+
+
+def shop_monthly_scorecard(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Per-shop monthly scorecard."""
+    t, p = _setup(spark, root, params)
+    return sellers.shop_monthly_scorecard(t.order_headers, t.order_lines, t.ad_spend_daily, p)
+
+
+def top_shops_by_gmv(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Top ten shops by GMV per month."""
+    t, p = _setup(spark, root, params)
+    return sellers.top_shops_by_gmv(t.order_headers, p)
+
+
+def cb_share_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Cross-border share of GMV per month."""
+    t, p = _setup(spark, root, params)
+    return sellers.cb_share_monthly(t.order_headers, t.shop_days, p)
+
+
+# Catalog and promotions ---------------------------------------------------
+
+def top_categories_by_lines(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Top five categories by net lines per month."""
+    t, p = _setup(spark, root, params)
+    return catalog.top_categories_by_lines(t.order_lines, p)
+
+
+def top_items_by_lines(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Top ten items by net lines per category."""
+    t, p = _setup(spark, root, params)
+    return catalog.top_items_by_lines(t.order_lines, p)
+
+
+def unmapped_categories(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Line categories the current mapping does not know."""
+    t, p = _setup(spark, root, params)
+    return catalog.unmapped_categories(t.order_lines, t.category_clusters, p)
+
+
+def category_mapping_history(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """History of category-to-cluster mappings."""
+    t, _ = _setup(spark, root, params)
+    return catalog.category_mapping_history(t.category_clusters)
+
+
+def promotion_snapshot_diff(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Promotion changes between the last two loads."""
+    t, _ = _setup(spark, root, params)
+    return catalog.promotion_snapshot_diff(t.fsv_promotions)
+
+
+def promotion_usage_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly orders and GMV per free-shipping promotion."""
+    t, p = _setup(spark, root, params)
+    return catalog.promotion_usage_monthly(t.order_headers, t.fsv_promotions, p)
+
+
+# Data quality -------------------------------------------------------------
+
+def duplicate_order_lines(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Order lines repeated exactly."""
+    t, _ = _setup(spark, root, params)
+    return quality.duplicate_order_lines(t.order_lines)
+
+
+def orphan_logistics_events(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Logistics events of unknown orders."""
+    t, _ = _setup(spark, root, params)
+    return quality.orphan_logistics_events(t.logistics_events, t.order_headers)
+
+
+def cluster_overlap_shop_days(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Shop-days in several seller clusters."""
+    t, p = _setup(spark, root, params)
+    return quality.cluster_overlap_shop_days(
+        dimensions.shop_day_clusters(t.order_lines, t.shop_days, t.category_clusters, p)
+    )
+
+
+def legacy_cost_conflicts(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Orders with conflicting legacy shipping costs."""
+    t, _ = _setup(spark, root, params)
+    return quality.legacy_cost_conflicts(t.shipping_costs_2020)
+
+
+def order_time_validation(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Orders with a missing or invalid creation time."""
+    t, _ = _setup(spark, root, params)
+    return quality.order_time_validation(t.order_headers)
+
+
+def missing_fx_days(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Ad days without an exchange rate."""
+    t, p = _setup(spark, root, params)
+    return quality.missing_fx_days(t.ad_spend_daily, t.fx_rates, p)
+
+
+# Delivery -----------------------------------------------------------------
+
+def pickup_lead_time(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Hours from scheduling to pickup per order."""
+    t, _ = _setup(spark, root, params)
+    return delivery.pickup_lead_time(t.logistics_events)
+
+
+def logistics_status_funnel(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly logistics funnel."""
+    t, p = _setup(spark, root, params)
+    return delivery.logistics_status_funnel(t.order_headers, t.logistics_events, p)
+
+
+def carrier_mix_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly orders and GMV per normalised shipping channel."""
+    t, p = _setup(spark, root, params)
+    return delivery.carrier_mix_monthly(t.order_headers, p)
+
+
+def logistics_cost_by_carrier_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly subsidised shipping cost per carrier."""
+    t, p = _setup(spark, root, params)
+    return delivery.logistics_cost_by_carrier_monthly(logistics.subsidised_shipments(t, p), t.order_headers, p)
+
+
+# Advertising --------------------------------------------------------------
+
+def ads_roas_by_shop_month(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Return on ad spend per shop and month."""
+    t, p = _setup(spark, root, params)
+    return ads.ads_roas_by_shop_month(t.ad_spend_daily, t.fx_rates, t.order_headers, p)
+
+
+def ads_revenue_asof_rate(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Daily ad revenue at the latest known rate."""
+    t, p = _setup(spark, root, params)
+    return ads.ads_revenue_asof_rate(t.ad_spend_daily, t.fx_rates, p)
+
+
+# Time series --------------------------------------------------------------
+
+def hourly_order_profile(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Orders and GMV by hour of day per year."""
+    t, p = _setup(spark, root, params)
+    return timeseries.hourly_order_profile(t.order_headers, p)
+
+
+def sale_day_uplift(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """GMV uplift of double-date sale days."""
+    t, p = _setup(spark, root, params)
+    return timeseries.sale_day_uplift(t.order_headers, p)
+
+
+def daily_gmv_anomalies(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Days with anomalous GMV."""
+    t, p = _setup(spark, root, params)
+    return timeseries.daily_gmv_anomalies(t.order_headers, p)
+
+
+# Approximate and sampled --------------------------------------------------
+
+def approx_distinct_buyers_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Estimated distinct buyers and sellers per month."""
+    t, p = _setup(spark, root, params)
+    return approx.approx_distinct_buyers_monthly(t.order_headers, p)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Estimated order value percentiles per month."""
+    t, p = _setup(spark, root, params)
+    return approx.approx_order_value_quantiles(t.order_headers, p)
+
+
+def approx_heavy_hitter_shops(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Shops with at least 1% of a month's lines."""
+    t, p = _setup(spark, root, params)
+    return approx.approx_heavy_hitter_shops(t.order_lines, p)
+
+
+def stratified_order_sample(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Up to 100 sampled counted orders per month."""
+    t, p = _setup(spark, root, params)
+    return approx.stratified_order_sample(t.order_headers, p)
