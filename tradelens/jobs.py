@@ -27,7 +27,9 @@ from tradelens.operators import (
     timeseries,
 )
 from tradelens.plans import reports
+from tradelens.plans.workspace import run_folder
 from tradelens.sources.tables import Tables
+from tradelens.streaming import streams
 
 
 def _setup(spark: SparkSession, root: str, params: ReportParams | None) -> tuple[Tables, ReportParams]:
@@ -459,3 +461,55 @@ def stratified_order_sample(spark: SparkSession, root: str, params: ReportParams
     """Up to 100 sampled counted orders per month."""
     t, p = _setup(spark, root, params)
     return approx.stratified_order_sample(t.order_headers, p)
+
+
+# Streaming ----------------------------------------------------------------
+
+def table_stream_source(root: str, name: str) -> str:
+    """A stream source path matching exactly the table's file or folder under ``root``.
+
+    File stream sources need a folder or a glob; a one-character class turns
+    the table path into a glob that matches only itself.
+    """
+    leaf = f"{name}.parquet"
+    return f"{root.rstrip('/')}/[{leaf[0]}]{leaf[1:]}"
+
+
+def _stream_paths(spark: SparkSession, root: str, table: str, purpose: str) -> streams.StreamPaths:
+    folder = run_folder(spark, purpose)
+    return streams.StreamPaths(
+        source=table_stream_source(root, table), output=f"{folder}/table", checkpoint=f"{folder}/checkpoint"
+    )
+
+
+def streaming_logistics_dedup(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Distinct logistics events appended once by a stream."""
+    paths = _stream_paths(spark, root, "logistics_events", "logistics_dedup")
+    streams.logistics_dedup_stream(spark, paths)
+    return streams.read_clean_logistics_events(spark, paths.output)
+
+
+def logistics_milestones_stream(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Per-order milestone times kept current by a stream."""
+    paths = _stream_paths(spark, root, "logistics_events", "logistics_milestones")
+    streams.logistics_milestones_stream(spark, paths)
+    return streams.read_keyed_table(spark, paths.output, ["orderid"]).select(
+        "orderid", "first_scheduled_at", "first_picked_up_at", "first_failed_at", "last_status", "events"
+    )
+
+
+def streaming_daily_order_totals(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Daily order totals kept current by a stream."""
+    _, p = _setup(spark, root, params)
+    paths = _stream_paths(spark, root, "order_headers", "daily_order_totals")
+    streams.daily_order_totals_stream(spark, paths, p)
+    return streams.read_daily_order_totals(spark, paths.output)
+
+
+def streaming_ads_spend_daily(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Per-shop daily ad spend kept current by a stream."""
+    paths = _stream_paths(spark, root, "ad_spend_daily", "ads_spend_daily")
+    streams.ads_spend_daily_stream(spark, paths)
+    return streams.read_keyed_table(spark, paths.output, ["grass_date", "shop_id"]).select(
+        "grass_date", "shop_id", "adverts", "spend_local", "impressions", "active_adverts"
+    )
