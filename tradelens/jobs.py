@@ -8,6 +8,8 @@ standard run (``as_of`` = 2021-09-22); pass ``params`` to change them, e.g.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.config import ReportParams, standard_params
@@ -26,11 +28,14 @@ from tradelens.operators import (
     sellers,
     timeseries,
 )
-from tradelens.plans import reports
+from tradelens.plans import refresh, reports
 from tradelens.plans.workspace import run_folder
+from tradelens.sources import ingest, upsert
 from tradelens.sources.tables import Tables
 from tradelens.streaming import streams
 
+LOG = logging.getLogger(__name__)
+
 
 def _setup(spark: SparkSession, root: str, params: ReportParams | None) -> tuple[Tables, ReportParams]:
     return Tables(spark, root), (params or standard_params()).resolved()
@@ -513,3 +518,35 @@ def streaming_ads_spend_daily(spark: SparkSession, root: str, params: ReportPara
     return streams.read_keyed_table(spark, paths.output, ["grass_date", "shop_id"]).select(
         "grass_date", "shop_id", "adverts", "spend_local", "impressions", "active_adverts"
     )
+
+
+# Pipelines ----------------------------------------------------------------
+
+def order_lines_ingest(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Validated ingest of the order-line files into a day-partitioned clean table."""
+    folder = run_folder(spark, "order_lines_ingest")
+    source = table_stream_source(root, "order_lines")
+    report = ingest.ingest_order_lines(
+        spark, source, f"{folder}/clean", f"{folder}/quarantine", f"{folder}/checkpoint",
+        check_source=f"{root.rstrip('/')}/order_lines.parquet",
+    )
+    LOG.info("order_lines_ingest: %s", report)
+    return ingest.read_clean_order_lines(spark, f"{folder}/clean")
+
+
+def order_headers_upsert(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Order headers merged into an empty orders table keyed by order id."""
+    t, _ = _setup(spark, root, params)
+    folder = run_folder(spark, "order_headers_upsert")
+    report = upsert.merge_order_headers(spark, t.order_headers, f"{folder}/orders", f"{folder}/quarantine")
+    LOG.info("order_headers_upsert: %s", report)
+    return upsert.read_orders_table(spark, f"{folder}/orders")
+
+
+def growth_report_refresh(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """The stored cluster report after a refresh run."""
+    t, p = _setup(spark, root, params)
+    folder = run_folder(spark, "growth_report_refresh")
+    report = refresh.refresh_cluster_report(t, f"{folder}/report", p)
+    LOG.info("growth_report_refresh: %s", report)
+    return refresh.read_stored_report(spark, f"{folder}/report")

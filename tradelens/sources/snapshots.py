@@ -1,0 +1,140 @@
+"""Partitioned tables whose partitions are replaced atomically.
+
+Without a transactional table format, a job that rewrites some partitions
+could leave readers a mix of old and new files if it fails half way. A
+:class:`SnapshotTable` never touches files it has published. Each run writes
+the partitions it changes to a folder of its own, then publishes a new
+manifest version that maps every partition to its folder. Readers only see
+committed manifest versions (Spark marks a finished write), so a failed run
+leaves the previous table readable and whole, and a rerun simply publishes
+again.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("base", T.StringType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("info", T.StringType()),
+    ]
+)
+
+
+class SnapshotTable:
+    """A table partitioned by ``partition_cols`` and published through manifests."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_cols: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_cols = list(partition_cols)
+
+    # Manifest -------------------------------------------------------------
+
+    def _manifests(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(
+                T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType())])
+            ).json(f"{self.root}/_manifest")
+        except AnalysisException:
+            return None
+
+    def version(self) -> int | None:
+        """Latest committed manifest version, or None for a table never published."""
+        manifests = self._manifests()
+        if manifests is None:
+            return None
+        return manifests.select(F.max("version")).first()[0]
+
+    def entries(self) -> list[dict]:
+        """Partitions of the latest version (one small row per partition)."""
+        version = self.version()
+        if version is None:
+            return []
+        rows = self._manifests().where(F.col("version") == version).where(F.col("path").isNotNull()).collect()
+        return [r.asDict() for r in rows]
+
+    def runs(self) -> DataFrame | None:
+        """One row per published version with its run information."""
+        manifests = self._manifests()
+        if manifests is None:
+            return None
+        return manifests.groupBy("version").agg(F.first("run").alias("run"), F.first("info").alias("info"))
+
+    # Data -----------------------------------------------------------------
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The current table (``schema`` lists data and partition columns)."""
+        entries = self.entries()
+        if not entries:
+            return self.spark.createDataFrame([], schema)
+        by_base: dict[str, list[str]] = {}
+        for e in entries:
+            by_base.setdefault(e["base"], []).append(e["path"])
+        frames = [
+            self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+            for base, paths in sorted(by_base.items())
+        ]
+        result = frames[0]
+        for frame in frames[1:]:
+            result = result.unionByName(frame)
+        return result
+
+    def _partition_key(self, values: dict) -> str:
+        return json.dumps({c: values[c] for c in self.partition_cols}, sort_keys=True, default=str)
+
+    def _partition_path(self, base: str, values: dict) -> str:
+        return base + "".join(f"/{c}={values[c]}" for c in self.partition_cols)
+
+    def publish(
+        self,
+        changed: DataFrame | None,
+        removed: Sequence[dict] = (),
+        tags: dict[str, str] | None = None,
+        info: dict | None = None,
+    ) -> int:
+        """Write ``changed`` partitions, drop ``removed`` ones and publish a new version.
+
+        ``tags`` maps partition keys (see :meth:`partition_key`) to a short
+        fingerprint stored with the partition.
+        """
+        run = uuid.uuid4().hex
+        entries = {e["partition"]: e for e in self.entries()}
+        for values in removed:
+            entries.pop(self._partition_key(values), None)
+        if changed is not None:
+            base = f"{self.root}/data/run={run}"
+            written = [r.asDict() for r in changed.select(*self.partition_cols).distinct().collect()]
+            changed.write.mode("errorifexists").partitionBy(*self.partition_cols).parquet(base)
+            for values in written:
+                key = self._partition_key(values)
+                entries[key] = {
+                    "partition": key,
+                    "path": self._partition_path(base, values),
+                    "base": base,
+                    "tag": (tags or {}).get(key),
+                }
+        version = (self.version() or 0) + 1
+        info_text = json.dumps(info or {}, sort_keys=True, default=str)
+        rows = [
+            (e["partition"], e["path"], e["base"], e.get("tag"), run, info_text) for e in entries.values()
+        ] or [(None, None, None, None, run, info_text)]
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+        manifest.write.mode("overwrite").json(f"{self.root}/_manifest/version={version}")
+        return version
+
+    def partition_key(self, values: dict) -> str:
+        """The manifest key of one partition."""
+        return self._partition_key(values)
