@@ -23,6 +23,7 @@ from tradelens.operators import (
     finance,
     growth,
     logistics,
+    models,
     quality,
     sales,
     sellers,
@@ -550,3 +551,33 @@ def growth_report_refresh(spark: SparkSession, root: str, params: ReportParams |
     report = refresh.refresh_cluster_report(t, f"{folder}/report", p)
     LOG.info("growth_report_refresh: %s", report)
     return refresh.read_stored_report(spark, f"{folder}/report")
+
+
+# Models -------------------------------------------------------------------
+
+def pickup_failure_model(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Failed-pickup risk of orders from the current cost period (AUC logged)."""
+    t, p = _setup(spark, root, params)
+    result = models.pickup_failure_model(t.order_headers, t.logistics_events, p)
+    LOG.info("pickup_failure_model: %s = %.4f", result.metric_name, result.metric)
+    return result.scores
+
+
+def buyer_value_model(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Predicted GMV per buyer over the last 180 days before as_of (rank correlation logged)."""
+    t, p = _setup(spark, root, params)
+    result = models.buyer_value_model(t.order_headers, p)
+    LOG.info("buyer_value_model: %s = %.4f", result.metric_name, result.metric)
+    return result.scores
+
+
+def gmv_forecast_by_cluster(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Three-month GMV and order forecast per cluster."""
+    t, p = _setup(spark, root, params)
+    return models.gmv_forecast_by_cluster(reports.cluster_growth_report(t, p))
+
+
+def shop_segments_kmeans(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """K-means segments of shops."""
+    t, p = _setup(spark, root, params)
+    return models.shop_segments_kmeans(t.order_headers, t.order_lines, t.ad_spend_daily, p)
