@@ -171,6 +171,12 @@ def incentive_cost_daily(spark: SparkSession, root: str, params: ReportParams |
     return finance.incentive_cost_daily(t.order_lines, p)
 
 
+def voucher_code_usage_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly voucher-code use and platform voucher cost per code class."""
+    t, p = _setup(spark, root, params)
+    return finance.voucher_code_usage_monthly(t.order_lines, p)
+
+
 def fees_and_costs_by_cluster(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Monthly fees and incentive cost per seller cluster."""
     t, p = _setup(spark, root, params)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.config import FALLBACK_CLUSTER, ReportParams
+from tradelens.config import EXEMPT_VOUCHER_PREFIX, FALLBACK_CLUSTER, ReportParams
 from tradelens.functions.dates import day_between, year_month
 from tradelens.functions.money import as_double, net_of_tax, safe_ratio, zero_if_null
-from tradelens.functions.rules import is_qualifying_ad, platform_share
+from tradelens.functions.rules import is_exempt_voucher, is_qualifying_ad, platform_share
 from tradelens.operators.dimensions import lines_in_window, regional_fx_rates
 
 SUBSIDY_COLUMNS = (
@@ -154,6 +154,44 @@ def incentive_cost_daily(order_lines: DataFrame, params: ReportParams) -> DataFr
     )
 
 
+def voucher_class(code: F.Column | str) -> F.Column:
+    """'SPGC' for platform-exempt codes, 'none' for a missing code, else 'other'."""
+    c = F.col(code) if isinstance(code, str) else code
+    return (
+        F.when(c.isNull(), F.lit("none"))
+        .when(is_exempt_voucher(c), F.lit(EXEMPT_VOUCHER_PREFIX))
+        .otherwise(F.lit("other"))
+    )
+
+
+def voucher_code_usage_monthly(order_lines: DataFrame, params: ReportParams) -> DataFrame:
+    """Monthly net lines, distinct orders and platform voucher cost per voucher-code class.
+
+    Every net line of the window counts (repeats included). Lines are first
+    reduced per order within (month, class), a well-spread key that
+    combines map-side, so the distinct-order count needs no second
+    distinct aggregation over raw lines.
+    """
+    lines = lines_in_window(order_lines, params).where(F.col("is_net_order") == 1)
+    per_order = (
+        lines.select(
+            *year_month("grass_date"),
+            voucher_class("pv_voucher_code").alias("code_class"),
+            "order_id",
+            platform_share(
+                "pv_voucher_code", "pv_rebate_by_platform_amt_usd", "sv_rebate_by_platform_amt_usd"
+            ).alias("voucher_cost"),
+        )
+        .groupBy("year", "month", "code_class", "order_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("voucher_cost").alias("voucher_cost"))
+    )
+    return per_order.groupBy("year", "month", "code_class").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        as_double(F.sum("voucher_cost")).alias("voucher_cost"),
+    )
+
+
 def fees_and_costs_by_cluster(order_lines: DataFrame, clusters: DataFrame, params: ReportParams) -> DataFrame:
     """Monthly fees net of tax and incentive cost per seller cluster.
 
