@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens import Tables
 from tradelens.config import standard_params
@@ -67,3 +68,27 @@ def test_as_of_defaults_to_today():
     from tradelens import ReportParams
 
     assert ReportParams().resolved().as_of == dt.date.today()
+
+
+@pytest.mark.parametrize(
+    "change",
+    [{}, {"legacy_cost_start": dt.date(2020, 9, 1), "legacy_cost_end": dt.date(2021, 2, 28)}],
+    ids=["disjoint periods", "overlapping periods"],
+)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_subsidised_shipments_equal_the_distinct_union_of_both_periods(spark, data_dir, folder, change):
+    from dataclasses import replace
+
+    from tradelens.operators import logistics
+
+    t = Tables(spark, os.path.join(data_dir, folder))
+    p = replace(standard_params(), **change).resolved()
+    cost = F.col("scheduled_net_cpo").cast("decimal(28,2)")
+    expected = (
+        logistics.shipments_current_period(t, p).withColumn("scheduled_net_cpo", cost)
+        .unionByName(logistics.shipments_legacy_period(t, p).withColumn("scheduled_net_cpo", cost))
+        .distinct()
+    )
+    got = logistics.subsidised_shipments(t, p)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()

@@ -80,14 +80,21 @@ def order_shipping_cost(shipping_costs: DataFrame, measures: tuple[str, ...] = C
     return shipping_costs.groupBy("orderid").agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def _promoted_orders(tables, params: ReportParams, start, end) -> DataFrame:
-    """Orders of [start, end] with a platform-funded promotion and a subsidised carrier."""
+def _promoted_orders(tables, params: ReportParams, start, end, in_period: F.Column | None = None) -> DataFrame:
+    """Orders of [start, end] with a platform-funded promotion and a subsidised carrier.
+
+    ``in_period`` narrows the days further, e.g. to several disjoint periods
+    inside [start, end] that are read in one pass.
+    """
     orders = (
         tables.order_headers.where(text_window_prefilter("create_datetime", start, end))
         .withColumn("grass_date", text_day("create_datetime"))
         .where(day_between("grass_date", start, end))
-        .where(carrier_is_subsidised("shipping_carrier", params.excluded_carriers))
-        .select("order_id", "shop_id", "grass_date", "fsv_promotion_id", "order_be_status")
+    )
+    if in_period is not None:
+        orders = orders.where(in_period)
+    orders = orders.where(carrier_is_subsidised("shipping_carrier", params.excluded_carriers)).select(
+        "order_id", "shop_id", "grass_date", "fsv_promotion_id", "order_be_status"
     )
     keys = broadcast_if_bounded(
         eligible_fsv_promotions(tables.fsv_promotions)
@@ -130,15 +137,41 @@ def shipments_legacy_period(tables, params: ReportParams) -> DataFrame:
 def subsidised_shipments(tables, params: ReportParams) -> DataFrame:
     """Union of the two cost periods without duplicate rows.
 
-    Each period is already distinct; when the periods do not overlap no row
-    can occur in both, so the union needs no extra de-duplication shuffle.
+    When the periods do not overlap, both are read in one pass: one scan of
+    the orders, one promotion lookup and one milestone aggregation of the
+    logistics log. Each order then joins the costs of its own period: the
+    current costs summed per order, or the legacy costs reduced to distinct
+    (order, cost) pairs. Order attributes depend on the order id alone, so
+    distinct pairs give exactly the distinct legacy rows, and no row can
+    belong to both periods. Overlapping periods fall back to the union of
+    the two period queries with a de-duplication.
     """
     p = params.resolved()
-    current = shipments_current_period(tables, p)
-    legacy = shipments_legacy_period(tables, p).withColumn(
-        "scheduled_net_cpo", F.col("scheduled_net_cpo").cast("decimal(28,2)")
-    )
-    union = current.unionByName(legacy)
+    cost_type = "decimal(28,2)"
     if p.legacy_cost_end >= p.current_cost_start:
-        union = union.distinct()
-    return union
+        current = shipments_current_period(tables, p)
+        legacy = shipments_legacy_period(tables, p)
+        return current.withColumn("scheduled_net_cpo", F.col("scheduled_net_cpo").cast(cost_type)).unionByName(
+            legacy.withColumn("scheduled_net_cpo", F.col("scheduled_net_cpo").cast(cost_type))
+        ).distinct()
+    in_current = day_between("grass_date", p.current_cost_start, p.window_end)
+    in_legacy = day_between("grass_date", p.legacy_cost_start, p.legacy_cost_end)
+    orders = _promoted_orders(
+        tables, p, min(p.legacy_cost_start, p.current_cost_start), max(p.legacy_cost_end, p.window_end),
+        in_period=in_current | in_legacy,
+    ).withColumn("_current", in_current)
+    current_cost = order_shipping_cost(tables.shipping_costs, ("scheduled_net_cpo",)).select(
+        "orderid", F.col("scheduled_net_cpo").cast(cost_type).alias("scheduled_net_cpo"), F.lit(True).alias("_current")
+    )
+    legacy_cost = (
+        tables.shipping_costs_2020.select("orderid", F.col("scheduled_net_cpo").cast(cost_type).alias("scheduled_net_cpo"))
+        .distinct()
+        .withColumn("_current", F.lit(False))
+    )
+    costs = current_cost.unionByName(legacy_cost)
+    joined = orders.join(
+        costs, (orders["order_id"] == costs["orderid"]) & (orders["_current"] == costs["_current"]), "inner"
+    )
+    return joined.select(
+        F.col("shop_id").alias("shopid"), "grass_date", "order_id", "is_pick_up", costs["scheduled_net_cpo"]
+    )

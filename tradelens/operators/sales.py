@@ -20,6 +20,8 @@ def order_facts(order_headers: DataFrame, shipments: DataFrame, params: ReportPa
     row per order (row count and picked-up cost) and joined one-to-one:
 
     * ``counted_order_id``: the order id when the order counts, else null;
+      order headers hold each order id once, so counting these ids counts
+      distinct orders without a distinct aggregation;
     * ``gmv_pairs``: GMV times the number of pairs, when the order counts, else 0;
     * ``logistics_cost``: sum of picked-up net shipping cost (null as 0).
     """
@@ -52,7 +54,7 @@ def sales_monthly(facts: DataFrame) -> DataFrame:
         facts.groupBy(*year_month("grass_date"))
         .agg(
             F.count_distinct("grass_date").alias("domonth"),
-            F.count_distinct("counted_order_id").alias("orders"),
+            F.count("counted_order_id").alias("orders"),
             as_double(F.sum("gmv_pairs")).alias("gmv"),
             F.count_distinct("shop_id").alias("sellers"),
             F.count_distinct("buyer_id").alias("buyers"),
@@ -78,7 +80,7 @@ def sales_by_cluster(facts: DataFrame, clusters: DataFrame) -> DataFrame:
     buyer), never the raw order stream of a hot shop.
     """
     shop_day = facts.groupBy("grass_date", "shop_id").agg(
-        F.count_distinct("counted_order_id").alias("orders"),
+        F.count("counted_order_id").alias("orders"),
         F.sum("gmv_pairs").alias("gmv"),
         F.sum("logistics_cost").alias("logistics_cost"),
     )
@@ -108,7 +110,7 @@ def daily_platform_kpis(order_headers: DataFrame, params: ReportParams) -> DataF
     orders = orders_in_window(order_headers, params)
     counted = is_counted_order("is_bi_excluded")
     return orders.groupBy("grass_date").agg(
-        F.count_distinct(F.when(counted, F.col("order_id"))).alias("orders"),
+        F.count(F.when(counted, F.col("order_id"))).alias("orders"),
         as_double(F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0)))).alias("gmv"),
         F.count_distinct("shop_id").alias("sellers"),
         F.count_distinct("buyer_id").alias("buyers"),

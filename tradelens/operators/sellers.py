@@ -86,7 +86,7 @@ def shop_monthly_scorecard(
     p = params.resolved()
     counted = is_counted_order("is_bi_excluded")
     orders = orders_in_window(order_headers, p).groupBy("shop_id", *year_month("grass_date")).agg(
-        F.count_distinct(F.when(counted, F.col("order_id"))).alias("orders"),
+        F.count(F.when(counted, F.col("order_id"))).alias("orders"),
         as_double(F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0)))).alias("gmv"),
         F.count_distinct("buyer_id").alias("buyers"),
     )
