@@ -36,12 +36,14 @@ def stored_shop_day_clusters(tables, params: ReportParams, work_dir: str | None
     """Build the seller clusters and store them as a table partitioned by day.
 
     The stored table can be reused by later runs and by jobs that only touch
-    some days; readers prune to the days they need.
+    some days; readers prune to the days they need. Rows are shuffled by day
+    before the write, so each day folder gets one file rather than one per
+    writing task; a day holds at most a few rows per active shop.
     """
     spark = tables.spark
     path = f"{run_folder(spark, 'shop_day_clusters', work_dir)}/table"
     clusters = shop_day_clusters(tables.order_lines, tables.shop_days, tables.category_clusters, params)
-    clusters.write.mode("errorifexists").partitionBy("grass_date").parquet(path)
+    clusters.repartition("grass_date").write.mode("errorifexists").partitionBy("grass_date").parquet(path)
     return spark.read.schema(CLUSTER_TABLE_SCHEMA).parquet(path).select("grass_date", "shop_id", "cluster")
 
 
