@@ -311,6 +311,18 @@ def cb_share_monthly(spark: SparkSession, root: str, params: ReportParams | None
     return sellers.cb_share_monthly(t.order_headers, t.shop_days, p)
 
 
+def official_shop_share_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Official brand shops' share of orders and GMV per month."""
+    t, p = _setup(spark, root, params)
+    return sellers.official_shop_share_monthly(t.order_headers, t.shop_days, p)
+
+
+def order_status_mix_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Counted orders and GMV per month and final status."""
+    t, p = _setup(spark, root, params)
+    return sales.order_status_mix_monthly(t.order_headers, p)
+
+
 # Catalog and promotions ---------------------------------------------------
 
 def top_categories_by_lines(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
@@ -325,6 +337,12 @@ def top_items_by_lines(spark: SparkSession, root: str, params: ReportParams | No
     return catalog.top_items_by_lines(t.order_lines, p)
 
 
+def category_net_rate_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Net and excluded line rates per month and category."""
+    t, p = _setup(spark, root, params)
+    return catalog.category_net_rate_monthly(t.order_lines, p)
+
+
 def unmapped_categories(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Line categories the current mapping does not know."""
     t, p = _setup(spark, root, params)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelens.config import ReportParams
 from tradelens.functions.dates import year_month
-from tradelens.functions.money import as_double
+from tradelens.functions.money import as_double, safe_ratio
 from tradelens.functions.rules import is_counted_order
 from tradelens.operators.dimensions import (
     eligible_fsv_promotions,
@@ -133,3 +133,22 @@ __all__ = [
     "top_items_by_lines",
     "unmapped_categories",
 ]
+
+
+def category_net_rate_monthly(order_lines: DataFrame, params: ReportParams) -> DataFrame:
+    """Per month and top category: lines, lines of net orders and lines excluded from fee revenue.
+
+    Categories are grouped as stored (a null category is its own group). The
+    rates show where cancellations, returns and exclusions concentrate.
+    """
+    lines = lines_in_window(order_lines, params)
+    monthly = lines.groupBy(*year_month("grass_date"), "level1_category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("is_net_order") == 1, F.lit(1))).alias("net_lines"),
+        F.count(F.when(F.col("bi_exclude_reason").isNotNull(), F.lit(1))).alias("excluded_lines"),
+    )
+    return monthly.select(
+        "year", "month", "level1_category", "lines", "net_lines", "excluded_lines",
+        safe_ratio("net_lines", "lines").alias("net_rate"),
+        safe_ratio("excluded_lines", "lines").alias("excluded_rate"),
+    )

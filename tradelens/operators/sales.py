@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.config import FALLBACK_CLUSTER, ReportParams
 from tradelens.functions.dates import year_month
-from tradelens.functions.money import as_double, zero_if_null
+from tradelens.functions.money import as_double, safe_ratio, zero_if_null
 from tradelens.functions.rules import is_counted_order
 from tradelens.operators.dimensions import orders_in_window
 
@@ -115,3 +115,22 @@ def daily_platform_kpis(order_headers: DataFrame, params: ReportParams) -> DataF
         F.count_distinct("shop_id").alias("sellers"),
         F.count_distinct("buyer_id").alias("buyers"),
     )
+
+
+def order_status_mix_monthly(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Counted orders and GMV per month and final status, with each status's share of the month.
+
+    A missing status is reported as 'unknown'. The month total comes from a
+    window over the already aggregated (month, status) rows, a few per month.
+    """
+    orders = orders_in_window(order_headers, params).where(is_counted_order("is_bi_excluded"))
+    status = F.coalesce(F.col("order_be_status"), F.lit("unknown")).alias("order_status")
+    mix = orders.groupBy(*year_month("grass_date"), status).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("gmv_usd").alias("_gmv")
+    )
+    month = Window.partitionBy("year", "month")
+    return mix.select(
+        "year", "month", "order_status", "orders", as_double("_gmv").alias("gmv"),
+        safe_ratio(F.col("orders"), F.sum("orders").over(month)).alias("order_share"),
+        safe_ratio(F.col("_gmv"), F.sum("_gmv").over(month)).alias("gmv_share"),
+    )

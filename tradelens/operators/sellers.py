@@ -135,3 +135,33 @@ def cb_share_monthly(order_headers: DataFrame, shop_days: DataFrame, params: Rep
         "year", "month", as_double("_total").alias("gmv_total"), as_double("_cb_gmv").alias("gmv_cb"),
         safe_ratio("_cb_gmv", "_total").alias("cb_share"),
     )
+
+
+def official_shop_share_monthly(order_headers: DataFrame, shop_days: DataFrame, params: ReportParams) -> DataFrame:
+    """Monthly counted orders and GMV of official brand shops against all shops.
+
+    An order is from an official shop when the shop's row for the order day
+    has ``is_official_shop = 1``; a missing shop-day counts as not official.
+    Shop-days are reduced to distinct official (shop, day) keys first, so the
+    join adds at most one flag per order.
+    """
+    p = params.resolved()
+    orders = orders_in_window(order_headers, p).where(is_counted_order("is_bi_excluded"))
+    official_days = (
+        shop_days.where((F.col("is_official_shop") == 1) & day_between("grass_date", p.start_date, p.window_end))
+        .select("shop_id", "grass_date")
+        .distinct()
+        .withColumn("_official", F.lit(True))
+    )
+    official = F.coalesce(F.col("_official"), F.lit(False))
+    monthly = orders.join(official_days, ["shop_id", "grass_date"], "left").groupBy(*year_month("grass_date")).agg(
+        F.count(F.lit(1)).alias("orders_total"),
+        F.count(F.when(official, F.lit(1))).alias("orders_official"),
+        F.sum("gmv_usd").alias("_total"),
+        F.sum(F.when(official, F.col("gmv_usd")).otherwise(F.lit(0))).alias("_official_gmv"),
+    )
+    return monthly.select(
+        "year", "month", "orders_total", "orders_official",
+        as_double("_total").alias("gmv_total"), as_double("_official_gmv").alias("gmv_official"),
+        safe_ratio("_official_gmv", "_total").alias("official_gmv_share"),
+    )
