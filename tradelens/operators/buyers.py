@@ -63,12 +63,15 @@ def new_vs_returning_buyers(order_headers: DataFrame, params: ReportParams) -> D
 
 
 def buyer_rfm_summary(order_headers: DataFrame, params: ReportParams) -> DataFrame:
-    """Recency (days before as_of), frequency and monetary value of counted orders per buyer."""
+    """Recency (days before as_of), frequency and monetary value of counted orders per buyer.
+
+    Order headers hold each order once, so frequency is a plain row count.
+    """
     p = params.resolved()
     orders = orders_in_window(order_headers, p).where(is_counted_order("is_bi_excluded"))
     return orders.groupBy("buyer_id").agg(
         F.date_diff(F.lit(p.as_of), F.max("grass_date")).alias("recency_days"),
-        F.count_distinct("order_id").alias("frequency"),
+        F.count(F.lit(1)).alias("frequency"),
         as_double(F.sum("gmv_usd")).alias("monetary"),
     )
 
