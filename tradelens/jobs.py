@@ -121,6 +121,13 @@ def sales_by_cluster(spark: SparkSession, root: str, params: ReportParams | None
     return sales.sales_by_cluster(facts, reports.reusable_shop_day_clusters(t, p))
 
 
+def cluster_shop_drilldown(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Top ten shops by GMV per month and seller cluster, with their cluster share."""
+    t, p = _setup(spark, root, params)
+    facts = sales.order_facts(t.order_headers, logistics.subsidised_shipments(t, p), p)
+    return sales.cluster_shop_drilldown(facts, reports.reusable_shop_day_clusters(t, p))
+
+
 def daily_platform_kpis(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Daily orders, GMV, sellers and buyers."""
     t, p = _setup(spark, root, params)
@@ -433,6 +440,12 @@ def logistics_cost_by_carrier_monthly(spark: SparkSession, root: str, params: Re
     return delivery.logistics_cost_by_carrier_monthly(logistics.subsidised_shipments(t, p), t.order_headers, p)
 
 
+def promotion_shipping_roi(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Subsidised shipping cost against GMV per promotion and month."""
+    t, p = _setup(spark, root, params)
+    return delivery.promotion_shipping_roi(logistics.subsidised_shipments(t, p), t.order_headers, p)
+
+
 # Advertising --------------------------------------------------------------
 
 def ads_roas_by_shop_month(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:

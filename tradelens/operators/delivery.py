@@ -13,7 +13,7 @@ from tradelens.config import (
     ReportParams,
 )
 from tradelens.functions.dates import year_month
-from tradelens.functions.money import as_double, zero_if_null
+from tradelens.functions.money import as_double, safe_ratio, zero_if_null
 from tradelens.functions.rules import is_counted_order, pickup_flag, strip_spaces
 from tradelens.functions.text import channel_key
 from tradelens.operators.dimensions import orders_in_window
@@ -103,3 +103,36 @@ def logistics_cost_by_carrier_monthly(
         F.count_distinct(F.when(picked, F.col("order_id"))).alias("picked_up_orders"),
         as_double(F.sum(F.when(picked, zero_if_null("scheduled_net_cpo")).otherwise(F.lit(0)))).alias("logistics_cost"),
     )
+
+
+def promotion_shipping_roi(shipments: DataFrame, order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Per month and free-shipping promotion: subsidised orders, their GMV and the shipping cost paid.
+
+    Shipment rows are first reduced to one row per order (picked-up cost
+    summed, null as 0, as in the reports' logistics cost), so each order's
+    GMV counts once; the order's promotion and GMV come from its header.
+    ``cost_to_gmv`` is the cost per unit of counted GMV.
+    """
+    p = params.resolved()
+    picked = F.col("is_pick_up") == 1
+    per_order = (
+        shipments.where(F.col("grass_date") < F.lit(p.as_of))
+        .groupBy("order_id", "grass_date")
+        .agg(
+            F.max(F.when(picked, F.lit(1)).otherwise(F.lit(0))).alias("_picked"),
+            F.sum(F.when(picked, zero_if_null("scheduled_net_cpo")).otherwise(F.lit(0))).alias("_cost"),
+        )
+    )
+    headers = order_headers.select("order_id", "fsv_promotion_id", "is_bi_excluded", "gmv_usd")
+    counted = is_counted_order("is_bi_excluded")
+    monthly = per_order.join(headers, "order_id", "inner").groupBy(*year_month("grass_date"), "fsv_promotion_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_picked").alias("picked_up_orders"),
+        F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0))).alias("_gmv"),
+        F.sum("_cost").alias("_cost"),
+    )
+    return monthly.select(
+        "year", "month", "fsv_promotion_id", "orders", F.col("picked_up_orders").cast("bigint"),
+        as_double("_gmv").alias("gmv"), as_double("_cost").alias("shipping_cost"),
+        safe_ratio("_cost", "_gmv").alias("cost_to_gmv"),
+    )

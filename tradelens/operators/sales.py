@@ -10,6 +10,8 @@ from tradelens.functions.dates import year_month
 from tradelens.functions.money import as_double, safe_ratio, zero_if_null
 from tradelens.functions.rules import is_counted_order
 from tradelens.operators.dimensions import orders_in_window
+from tradelens.operators.joins import broadcast_if_bounded
+from tradelens.operators.ranking import top_k_per_group
 
 
 def order_facts(order_headers: DataFrame, shipments: DataFrame, params: ReportParams) -> DataFrame:
@@ -134,3 +136,34 @@ def order_status_mix_monthly(order_headers: DataFrame, params: ReportParams) ->
         safe_ratio(F.col("orders"), F.sum("orders").over(month)).alias("order_share"),
         safe_ratio(F.col("_gmv"), F.sum("_gmv").over(month)).alias("gmv_share"),
     )
+
+
+def cluster_shop_drilldown(facts: DataFrame, clusters: DataFrame, k: int = 10) -> DataFrame:
+    """The k shops with the most GMV in each month and cluster, with their share of the cluster.
+
+    Amounts follow the cluster report: GMV counts once per shipment pair and
+    a shop-day in several clusters counts in each, so the shares are of the
+    report's own cluster totals. Cluster totals are an aggregate joined back
+    (one row per month and cluster), not a window over every shop of a
+    cluster, and the top-k limit is applied per task before the shuffle.
+    """
+    shop_day = facts.groupBy("grass_date", "shop_id").agg(
+        F.count("counted_order_id").alias("orders"), F.sum("gmv_pairs").alias("gmv")
+    )
+    per_shop = (
+        _with_cluster(shop_day, clusters)
+        .groupBy(*year_month("grass_date"), "cluster", "shop_id")
+        .agg(F.sum("orders").alias("orders"), F.sum("gmv").alias("gmv"))
+    )
+    totals = per_shop.groupBy("year", "month", "cluster").agg(
+        F.sum("orders").alias("_cluster_orders"), F.sum("gmv").alias("_cluster_gmv")
+    )
+    top = top_k_per_group(
+        per_shop, ["year", "month", "cluster"], [F.col("gmv").desc(), F.col("shop_id").asc()], k
+    )
+    return top.join(broadcast_if_bounded(totals), ["year", "month", "cluster"], "inner").select(
+        "year", "month", "cluster", F.col("rank").cast("int"), "shop_id", "orders",
+        as_double("gmv").alias("gmv"),
+        safe_ratio("gmv", "_cluster_gmv").alias("gmv_share"),
+        safe_ratio("orders", "_cluster_orders").alias("orders_share"),
+    )
