@@ -107,3 +107,17 @@ def test_valid_datetime_flag_matches_day(spark):
     df = spark.createDataFrame([("2020-01-01 00:00:00",), ("bad",), (None,)], "c string")
     rows = df.select(is_valid_datetime_text("c").alias("v"), text_day("c").alias("d")).collect()
     assert [r["v"] is True for r in rows] == [r["d"] is not None for r in rows]
+
+
+@pytest.mark.parametrize(
+    "start, end, days",
+    [(dt.date(2020, 2, 27), dt.date(2020, 3, 1), 4), (dt.date(2021, 1, 1), dt.date(2021, 1, 1), 1),
+     (dt.date(2021, 1, 2), dt.date(2021, 1, 1), 0)],
+    ids=["leap day", "one day", "empty window"],
+)
+def test_date_spine_has_every_day_once_and_nothing_for_an_empty_window(spark, start, end, days):
+    from tradelens.operators.dimensions import date_spine
+
+    got = [r.grass_date for r in date_spine(spark, start, end).collect()]
+    assert sorted(got) == [start + dt.timedelta(days=i) for i in range(days)]
+    assert date_spine(spark, start, end).schema["grass_date"].dataType.typeName() == "date"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.config import (
@@ -16,6 +18,17 @@ from tradelens.functions.rules import numeric_id
 from tradelens.operators.joins import broadcast_if_bounded
 
 
+def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive, as ``grass_date``; no rows when end < start.
+
+    The spine is bounded by the calendar, not by data, so one generated row
+    exploded into days is enough.
+    """
+    if end < start:
+        return spark.range(0).select(F.lit(start).alias("grass_date"))
+    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("grass_date"))
+
+
 def latest_snapshot(df: DataFrame, ts_col: str = "ingestion_timestamp") -> DataFrame:
     """Every row of the newest load: ``ts`` equals the table-wide maximum.
 

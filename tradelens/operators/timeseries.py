@@ -11,7 +11,7 @@ from tradelens.config import ReportParams
 from tradelens.functions.dates import text_hour
 from tradelens.functions.money import as_double, safe_ratio
 from tradelens.functions.rules import is_counted_order
-from tradelens.operators.dimensions import orders_in_window
+from tradelens.operators.dimensions import date_spine, orders_in_window
 
 
 def hourly_order_profile(order_headers: DataFrame, params: ReportParams) -> DataFrame:
@@ -29,10 +29,7 @@ def hourly_order_profile(order_headers: DataFrame, params: ReportParams) -> Data
 def daily_gmv(order_headers: DataFrame, params: ReportParams) -> DataFrame:
     """Counted GMV of every day of the window, 0 for days without counted orders."""
     p = params.resolved()
-    spark = order_headers.sparkSession
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(p.start_date), F.lit(p.window_end))).alias("grass_date")
-    )
+    days = date_spine(order_headers.sparkSession, p.start_date, p.window_end)
     orders = orders_in_window(order_headers, p).where(is_counted_order("is_bi_excluded"))
     gmv = orders.groupBy("grass_date").agg(F.sum("gmv_usd").alias("_gmv"))
     return days.join(gmv, "grass_date", "left").select(
