@@ -276,6 +276,12 @@ def new_vs_returning_buyers(spark: SparkSession, root: str, params: ReportParams
     return buyers.new_vs_returning_buyers(t.order_headers, p)
 
 
+def buyer_repeat_interval(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Days from first to second counted order per first-order cohort."""
+    t, p = _setup(spark, root, params)
+    return buyers.buyer_repeat_interval(t.order_headers, p)
+
+
 def buyer_rfm_segments(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Recency, frequency and monetary quintiles of buyers."""
     t, p = _setup(spark, root, params)
@@ -306,6 +312,12 @@ def shop_monthly_scorecard(spark: SparkSession, root: str, params: ReportParams
     return sellers.shop_monthly_scorecard(t.order_headers, t.order_lines, t.ad_spend_daily, p)
 
 
+def shop_fee_rate_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Per-shop monthly seller fees net of tax as a share of GMV."""
+    t, p = _setup(spark, root, params)
+    return sellers.shop_fee_rate_monthly(t.order_headers, t.order_lines, p)
+
+
 def top_shops_by_gmv(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Top ten shops by GMV per month."""
     t, p = _setup(spark, root, params)

@@ -1,8 +1,8 @@
-"""Buyer behaviour: cohorts, new versus returning buyers, RFM segments."""
+"""Buyer behaviour: cohorts, new versus returning buyers, repeat intervals, RFM segments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.config import ReportParams
@@ -62,6 +62,80 @@ def new_vs_returning_buyers(order_headers: DataFrame, params: ReportParams) -> D
     )
 
 
+# Days from a buyer's first to second counted order, as histogram buckets:
+# (first day of the bucket, label). A buyer with no second order falls in NO_REPEAT.
+REPEAT_BUCKETS = (
+    (0, "same day"),
+    (1, "1-7 days"),
+    (8, "8-30 days"),
+    (31, "31-90 days"),
+    (91, "91-180 days"),
+    (181, "181-365 days"),
+    (366, "over 365 days"),
+)
+NO_REPEAT = "no repeat"
+
+
+def first_repeat_gaps(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Per buyer: first counted order day and days until the second counted order.
+
+    Orders are first reduced to buyer-days, so the per-buyer window that finds
+    the next day holds at most one row per calendar day however many orders a
+    heavy buyer places. Two orders on the first day make a gap of 0.
+    ``gap_days`` is null for buyers with a single counted order.
+    """
+    orders = orders_in_window(order_headers, params).where(is_counted_order("is_bi_excluded"))
+    buyer_days = orders.groupBy("buyer_id", "grass_date").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("buyer_id").orderBy("grass_date")
+    firsts = (
+        buyer_days.withColumn("_next", F.lead("grass_date").over(w))
+        .withColumn("_pos", F.row_number().over(w))
+        .where(F.col("_pos") == 1)
+    )
+    second = F.when(F.col("_n") >= 2, F.col("grass_date")).otherwise(F.col("_next"))
+    return firsts.select(
+        "buyer_id",
+        F.col("grass_date").alias("first_day"),
+        F.date_diff(second, F.col("grass_date")).alias("gap_days"),
+    )
+
+
+def _repeat_bucket(gap: F.Column) -> tuple[F.Column, F.Column]:
+    start = F.when(gap.isNull(), F.lit(None).cast("int"))
+    label = F.when(gap.isNull(), F.lit(NO_REPEAT))
+    for lower, name in reversed(REPEAT_BUCKETS):
+        start = start.when(gap >= lower, F.lit(lower))
+        label = label.when(gap >= lower, F.lit(name))
+    return start, label
+
+
+def buyer_repeat_interval(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Per first-order month cohort: how long buyers take to place a second order.
+
+    One row per cohort and interval bucket with buyers in it, the bucket's
+    buyers, the cohort's size and their share. Recent cohorts have had less
+    time to repeat; the window end cuts their intervals short.
+    """
+    gaps = first_repeat_gaps(order_headers, params)
+    start, label = _repeat_bucket(F.col("gap_days"))
+    counts = gaps.groupBy(
+        month_index(F.year("first_day"), F.month("first_day")).alias("cohort"),
+        start.alias("bucket_start_days"),
+        label.alias("interval_bucket"),
+    ).agg(F.count(F.lit(1)).alias("buyers"))
+    size = F.sum("buyers").over(Window.partitionBy("cohort"))
+    cohort_ym = month_start_of_index("cohort")
+    return counts.select(
+        cohort_ym[0].alias("cohort_year"),
+        cohort_ym[1].alias("cohort_month"),
+        "interval_bucket",
+        F.col("bucket_start_days").cast("int").alias("bucket_start_days"),
+        "buyers",
+        size.alias("cohort_size"),
+        (F.col("buyers") / size).alias("share"),
+    )
+
+
 def buyer_rfm_summary(order_headers: DataFrame, params: ReportParams) -> DataFrame:
     """Recency (days before as_of), frequency and monetary value of counted orders per buyer.
 

@@ -108,6 +108,49 @@ def shop_monthly_scorecard(
     )
 
 
+def shop_fee_rate_monthly(order_headers: DataFrame, order_lines: DataFrame, params: ReportParams) -> DataFrame:
+    """Per shop and month: seller fees net of tax as a share of the shop's counted GMV.
+
+    Fees follow the fee revenue rule (lines of net orders that are not
+    excluded); GMV counts each order header once. Both sides are reduced to
+    shop-months before a full outer join, so a shop-month that has only fees
+    or only GMV keeps its row (its missing side is 0 and the rate null when
+    there is no GMV).
+    """
+    p = params.resolved()
+    keys = ["shop_id", "year", "month"]
+    gmv = (
+        orders_in_window(order_headers, p)
+        .where(is_counted_order("is_bi_excluded"))
+        .groupBy("shop_id", *year_month("grass_date"))
+        .agg(F.sum("gmv_usd").alias("_gmv"))
+    )
+    fees = (
+        lines_in_window(order_lines, p)
+        .where((F.col("is_net_order") == 1) & F.col("bi_exclude_reason").isNull())
+        .groupBy("shop_id", *year_month("grass_date"))
+        .agg(
+            F.sum(zero_if_null("commission_fee_usd")).alias("_commission"),
+            F.sum(zero_if_null("service_fee_usd")).alias("_service"),
+            F.sum(zero_if_null("seller_txn_fee_usd")).alias("_handling"),
+        )
+    )
+    joined = gmv.join(fees, keys, "full")
+    fee_cols = {
+        "commission_fee": F.coalesce(net_of_tax("_commission", p.tax_divisor), F.lit(0.0)),
+        "service_fee": F.coalesce(net_of_tax("_service", p.tax_divisor), F.lit(0.0)),
+        "handling_fee": F.coalesce(net_of_tax("_handling", p.tax_divisor), F.lit(0.0)),
+    }
+    total = fee_cols["commission_fee"] + fee_cols["service_fee"] + fee_cols["handling_fee"]
+    return joined.select(
+        *keys,
+        F.coalesce(as_double("_gmv"), F.lit(0.0)).alias("gmv"),
+        *[c.alias(name) for name, c in fee_cols.items()],
+        total.alias("total_fee"),
+        safe_ratio(total, "_gmv").alias("fee_rate"),
+    )
+
+
 def top_shops_by_gmv(order_headers: DataFrame, params: ReportParams, k: int = 10) -> DataFrame:
     """The k shops with the highest counted GMV per month (ties by smaller shop id)."""
     orders = orders_in_window(order_headers, params).where(is_counted_order("is_bi_excluded"))
