@@ -24,8 +24,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="tradelens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        # spark.checkpoint.dir cannot change at runtime; the library falls back to the context's folder.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradelens-ckpt-"))
     yield session
     session.stop()

@@ -32,6 +32,7 @@ def buyer_cohort_retention(order_headers: DataFrame, params: ReportParams) -> Da
         .agg(F.count(F.lit(1)).alias("buyers"))
     )
     cohort_ym = month_start_of_index("cohort")
+    # One row per cohort month of the window, so the broadcast side is bounded by the calendar.
     return counts.join(F.broadcast(sizes), "cohort").select(
         cohort_ym[0].alias("cohort_year"),
         cohort_ym[1].alias("cohort_month"),

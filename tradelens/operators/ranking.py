@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.plans.workspace import checkpoint_root
+
 
 def top_k_per_group(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
@@ -38,7 +40,7 @@ def global_positions(
     spark = df.sparkSession
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     ranged = df.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id())
     numbered = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
