@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tradelens import Tables
 from tradelens.config import standard_params
-from tradelens.operators import models
-from tradelens.plans.reports import cluster_growth_report, platform_growth_report
+from tradelens.operators import models, sales
+from tradelens.plans.reports import cluster_growth_report, platform_growth_report, reusable_shop_day_clusters
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,25 @@ def test_subsidised_shipments_equal_the_distinct_union_of_both_periods(spark, da
     got = logistics.subsidised_shipments(t, p)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_buyer_overlap_explains_the_cluster_buyer_gap(tables):
+    p = standard_params()
+    overlap = {
+        (r["year"], r["month"]): r
+        for r in sales.buyer_cluster_overlap_monthly(
+            tables.order_headers, reusable_shop_day_clusters(tables, p), p
+        ).collect()
+    }
+    platform = {(r["year"], r["month"]): r["buyers"] for r in platform_growth_report(tables, p).collect()}
+    cluster_sums = (
+        cluster_growth_report(tables, p).groupBy("year", "month").agg(F.sum("buyers").alias("s")).collect()
+    )
+    assert {k: r["buyers"] for k, r in overlap.items()} == {k: v for k, v in platform.items() if v}
+    assert {k: r["cluster_buyer_sum"] for k, r in overlap.items()} == {
+        (r["year"], r["month"]): r["s"] for r in cluster_sums if r["s"]
+    }
+    for r in overlap.values():
+        # Each buyer in several clusters is counted at least once more in the cluster sum.
+        assert r["cluster_buyer_sum"] - r["buyers"] >= r["multi_cluster_buyers"]
+        assert (r["multi_cluster_buyers"] == 0) == (r["cluster_buyer_sum"] == r["buyers"])

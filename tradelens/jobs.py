@@ -128,6 +128,12 @@ def cluster_shop_drilldown(spark: SparkSession, root: str, params: ReportParams
     return sales.cluster_shop_drilldown(facts, reports.reusable_shop_day_clusters(t, p))
 
 
+def buyer_cluster_overlap_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Buyers per month against the sum of per-cluster buyers, and buyers in several clusters."""
+    t, p = _setup(spark, root, params)
+    return sales.buyer_cluster_overlap_monthly(t.order_headers, reports.reusable_shop_day_clusters(t, p), p)
+
+
 def daily_platform_kpis(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Daily orders, GMV, sellers and buyers."""
     t, p = _setup(spark, root, params)

@@ -107,6 +107,46 @@ def sales_by_cluster(facts: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def buyer_cluster_overlap_monthly(order_headers: DataFrame, clusters: DataFrame, params: ReportParams) -> DataFrame:
+    """Per month: distinct buyers against the sum of per-cluster buyers.
+
+    The cluster report counts a buyer once in every cluster they bought from,
+    so its buyers add up to more than the platform's. This gives, per month,
+    the platform's buyers, the per-cluster sum, buyers in two or more clusters
+    and their share. Buyers are counted as the reports count them: any order
+    status, null buyers left out. Orders are reduced to distinct (day, shop,
+    buyer) before the cluster join, and (month, buyer, cluster) pairs are
+    deduplicated before the per-buyer count, so no step sees a hot shop's or a
+    heavy buyer's raw orders.
+    """
+    shop_day_buyers = (
+        orders_in_window(order_headers, params)
+        .where(F.col("buyer_id").isNotNull())
+        .select("grass_date", "shop_id", "buyer_id")
+        .distinct()
+    )
+    buyer_clusters = (
+        _with_cluster(shop_day_buyers, clusters).select(*year_month("grass_date"), "buyer_id", "cluster").distinct()
+    )
+    per_buyer = buyer_clusters.groupBy("year", "month", "buyer_id").agg(F.count(F.lit(1)).alias("_clusters"))
+    return (
+        per_buyer.groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum("_clusters").alias("cluster_buyer_sum"),
+            F.count(F.when(F.col("_clusters") >= 2, F.lit(1))).alias("multi_cluster_buyers"),
+        )
+        .select(
+            "year",
+            "month",
+            "buyers",
+            "cluster_buyer_sum",
+            "multi_cluster_buyers",
+            (F.col("multi_cluster_buyers") / F.col("buyers")).alias("multi_cluster_share"),
+        )
+    )
+
+
 def daily_platform_kpis(order_headers: DataFrame, params: ReportParams) -> DataFrame:
     """Orders, GMV, active sellers and buyers per day from order headers alone."""
     orders = orders_in_window(order_headers, params)
