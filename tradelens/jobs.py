@@ -294,6 +294,12 @@ def buyer_rfm_segments(spark: SparkSession, root: str, params: ReportParams | No
     return buyers.buyer_rfm_segments(t.order_headers, p)
 
 
+def seller_cohort_gmv(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Active sellers, orders and GMV of each first-order month cohort by month since."""
+    t, p = _setup(spark, root, params)
+    return sellers.seller_cohort_gmv(t.order_headers, p)
+
+
 def seller_activity_churn(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Active, new, retained and churned sellers per month."""
     t, p = _setup(spark, root, params)

@@ -49,6 +49,47 @@ def seller_activity_churn(order_headers: DataFrame, params: ReportParams) -> Dat
     )
 
 
+def seller_cohort_gmv(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Per first-order month cohort of sellers and month since: how new sellers ramp up and stay.
+
+    A seller joins the cohort of the first month with any order in the window
+    (null shops left out). For each later month with activity the row gives
+    the cohort's active sellers and their share of the cohort, and the
+    counted orders and GMV of those sellers, each order once. Orders are
+    summed to shop-months first, so a hot shop is one row per month before
+    the cohort is found; the first month comes from a window over each shop's
+    months, which holds at most one row per calendar month.
+    """
+    orders = orders_in_window(order_headers, params).where(F.col("shop_id").isNotNull())
+    counted = is_counted_order("is_bi_excluded")
+    shop_months = orders.groupBy(
+        "shop_id", month_index(F.year("grass_date"), F.month("grass_date")).alias("m")
+    ).agg(
+        F.count(F.when(counted, F.lit(1))).alias("_orders"),
+        F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0))).alias("_gmv"),
+    )
+    with_cohort = shop_months.withColumn("cohort", F.min("m").over(Window.partitionBy("shop_id")))
+    cells = with_cohort.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_sellers"),
+        F.sum("_orders").alias("orders"),
+        as_double(F.sum("_gmv")).alias("gmv"),
+    )
+    # One row per cohort and month offset: bounded by the calendar, not by the data.
+    size = F.sum(F.when(F.col("months_since") == 0, F.col("active_sellers"))).over(Window.partitionBy("cohort"))
+    cohort_ym = month_start_of_index("cohort")
+    return cells.withColumn("cohort_size", size).select(
+        cohort_ym[0].alias("cohort_year"),
+        cohort_ym[1].alias("cohort_month"),
+        F.col("months_since").cast("int").alias("months_since"),
+        "active_sellers",
+        "cohort_size",
+        (F.col("active_sellers") / F.col("cohort_size")).alias("active_share"),
+        "orders",
+        "gmv",
+        safe_ratio("gmv", "active_sellers").alias("gmv_per_active_seller"),
+    )
+
+
 def shop_activity_streaks(order_headers: DataFrame, params: ReportParams) -> DataFrame:
     """Maximal runs of consecutive order days per shop.
 
