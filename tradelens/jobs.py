@@ -256,6 +256,12 @@ def cumulative_gmv_by_cluster(spark: SparkSession, root: str, params: ReportPara
     return growth.cumulative_gmv_by_cluster(reports.cluster_growth_report(t, p))
 
 
+def cluster_unit_economics(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Revenue, subsidy and margin rates of GMV per month and seller cluster."""
+    t, p = _setup(spark, root, params)
+    return growth.cluster_unit_economics(reports.cluster_growth_report(t, p))
+
+
 def take_rate_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Monthly take rate of the platform."""
     t, p = _setup(spark, root, params)

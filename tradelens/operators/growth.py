@@ -65,15 +65,47 @@ def take_rate_monthly(platform: DataFrame) -> DataFrame:
     )
 
 
+def _nz(c: str) -> F.Column:
+    return F.coalesce(F.col(c), F.lit(0.0))
+
+
+def _fee_revenue() -> F.Column:
+    return _nz("commission_fee") + _nz("service_fee") + _nz("handling_fee")
+
+
+def _subsidy_cost() -> F.Column:
+    return _nz("voucher_cost") + _nz("coin_cost") + _nz("rebate_cost") + _nz("logistics_cost")
+
+
 def subsidy_ratio_monthly(platform: DataFrame) -> DataFrame:
     """Platform subsidy cost as a share of GMV, and revenue net of subsidies, per month."""
-    def nz(c: str):
-        return F.coalesce(F.col(c), F.lit(0.0))
-
-    subsidy = nz("voucher_cost") + nz("coin_cost") + nz("rebate_cost") + nz("logistics_cost")
-    revenue = nz("commission_fee") + nz("service_fee") + nz("handling_fee") + nz("paid_ads_rev")
+    subsidy = _subsidy_cost()
+    revenue = _fee_revenue() + _nz("paid_ads_rev")
     return platform.select(
         "year", "month", subsidy.alias("subsidy_cost"), "gmv",
         safe_ratio(subsidy, F.col("gmv")).alias("subsidy_ratio"),
         (revenue - subsidy).alias("net_revenue"),
     )
+
+
+def cluster_unit_economics(cluster: DataFrame) -> DataFrame:
+    """Per month and seller cluster: fee and ad revenue, subsidy cost, their rates of GMV and the net margin.
+
+    Missing finance amounts count as 0. Clusters overlap (a shop-day may sit
+    in several), so rows do not add up to the platform; compare clusters with
+    each other through the rates.
+    """
+    fees, ads, subsidy = _fee_revenue(), _nz("paid_ads_rev"), _subsidy_cost()
+    net = fees + ads - subsidy
+    gmv = F.col("gmv")
+    return cluster.select(
+        "year", "month", "cluster", "gmv",
+        fees.alias("fee_revenue"),
+        ads.alias("ads_revenue"),
+        subsidy.alias("subsidy_cost"),
+        safe_ratio(fees, gmv).alias("take_rate"),
+        safe_ratio(ads, gmv).alias("ads_rate"),
+        safe_ratio(subsidy, gmv).alias("subsidy_ratio"),
+        net.alias("net_revenue"),
+        safe_ratio(net, gmv).alias("net_margin"),
+    )
