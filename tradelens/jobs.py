@@ -306,6 +306,12 @@ def seller_cohort_gmv(spark: SparkSession, root: str, params: ReportParams | Non
     return sellers.seller_cohort_gmv(t.order_headers, p)
 
 
+def gmv_concentration_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Herfindahl index, equivalent shop count and top-ten share of shop GMV per month."""
+    t, p = _setup(spark, root, params)
+    return sellers.gmv_concentration_monthly(t.order_headers, p)
+
+
 def seller_activity_churn(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Active, new, retained and churned sellers per month."""
     t, p = _setup(spark, root, params)

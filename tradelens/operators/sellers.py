@@ -200,6 +200,46 @@ def top_shops_by_gmv(order_headers: DataFrame, params: ReportParams, k: int = 10
     return ranked.select("year", "month", F.col("rank").cast("int"), "shop_id", as_double("_gmv").alias("gmv"))
 
 
+def gmv_concentration_monthly(order_headers: DataFrame, params: ReportParams, k: int = 10) -> DataFrame:
+    """How concentrated counted GMV is among shops, per month.
+
+    Shops are those with a counted order in the month (null shops left out);
+    a shop's GMV is the sum of its counted orders' GMV, each order once, with
+    missing amounts as 0. The Herfindahl index is the sum of squared GMV
+    shares, ``sum(g^2) / sum(g)^2``, computed by plain aggregation; its
+    inverse is the number of equal shops that would give the same index. The
+    top-``k`` share uses the per-task group limit, so only ``k`` rows per task
+    and month reach the shuffle however many shops a month has.
+    """
+    orders = (
+        orders_in_window(order_headers, params)
+        .where(is_counted_order("is_bi_excluded") & F.col("shop_id").isNotNull())
+    )
+    monthly = orders.groupBy(*year_month("grass_date"), "shop_id").agg(
+        F.coalesce(as_double(F.sum("gmv_usd")), F.lit(0.0)).alias("_gmv")
+    )
+    totals = monthly.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("shops"),
+        F.sum("_gmv").alias("gmv"),
+        F.sum(F.col("_gmv") * F.col("_gmv")).alias("_sq"),
+    )
+    top = (
+        top_k_per_group(monthly, ["year", "month"], [F.col("_gmv").desc(), F.col("shop_id").asc()], k)
+        .groupBy("year", "month")
+        .agg(F.sum("_gmv").alias("_top"))
+    )
+    hhi = safe_ratio(F.col("_sq"), F.col("gmv") * F.col("gmv"))
+    return totals.join(top, ["year", "month"], "inner").select(
+        "year",
+        "month",
+        "shops",
+        "gmv",
+        hhi.alias("hhi"),
+        safe_ratio(F.lit(1.0), hhi).alias("equivalent_shops"),
+        safe_ratio("_top", "gmv").alias("top_shops_gmv_share"),
+    )
+
+
 def cb_share_monthly(order_headers: DataFrame, shop_days: DataFrame, params: ReportParams) -> DataFrame:
     """Monthly share of counted GMV sold by shops flagged cross-border on the order day."""
     p = params.resolved()
