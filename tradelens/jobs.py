@@ -288,6 +288,12 @@ def new_vs_returning_buyers(spark: SparkSession, root: str, params: ReportParams
     return buyers.new_vs_returning_buyers(t.order_headers, p)
 
 
+def new_buyer_gmv_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Counted orders and GMV of new against returning buyers per month."""
+    t, p = _setup(spark, root, params)
+    return buyers.new_buyer_gmv_monthly(t.order_headers, p)
+
+
 def buyer_repeat_interval(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Days from first to second counted order per first-order cohort."""
     t, p = _setup(spark, root, params)

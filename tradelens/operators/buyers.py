@@ -63,6 +63,51 @@ def new_vs_returning_buyers(order_headers: DataFrame, params: ReportParams) -> D
     )
 
 
+def new_buyer_gmv_monthly(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Per month: counted orders and GMV of new buyers against returning buyers.
+
+    A buyer is new in the first month of the window in which they placed any
+    order, as in :func:`new_vs_returning_buyers`; null buyers are left out.
+    Orders and GMV count only counted orders, each order once. Orders are
+    summed to buyer-months first, so a heavy buyer is one row per month, and
+    the first month comes from a window over each buyer's months rather than
+    from a join back to the orders.
+    """
+    orders = orders_in_window(order_headers, params).where(F.col("buyer_id").isNotNull())
+    counted = is_counted_order("is_bi_excluded")
+    buyer_months = orders.groupBy(
+        "buyer_id", month_index(F.year("grass_date"), F.month("grass_date")).alias("m")
+    ).agg(
+        F.count(F.when(counted, F.lit(1))).alias("_orders"),
+        F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0))).alias("_gmv"),
+    )
+    is_new = F.col("m") == F.min("m").over(Window.partitionBy("buyer_id"))
+    flagged = buyer_months.withColumn("_new", is_new)
+
+    def part(flag: bool, measure: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("_new") == F.lit(flag), measure)), F.lit(0))
+
+    per_month = flagged.groupBy("m").agg(
+        part(True, F.lit(1)).cast("long").alias("new_buyers"),
+        part(False, F.lit(1)).cast("long").alias("returning_buyers"),
+        part(True, F.col("_orders")).cast("long").alias("new_buyer_orders"),
+        part(False, F.col("_orders")).cast("long").alias("returning_buyer_orders"),
+        as_double(part(True, F.col("_gmv"))).alias("new_buyer_gmv"),
+        as_double(part(False, F.col("_gmv"))).alias("returning_buyer_gmv"),
+    )
+    total = F.col("new_buyer_gmv") + F.col("returning_buyer_gmv")
+    return per_month.select(
+        *month_start_of_index("m"),
+        "new_buyers",
+        "returning_buyers",
+        "new_buyer_orders",
+        "returning_buyer_orders",
+        "new_buyer_gmv",
+        "returning_buyer_gmv",
+        F.try_divide(F.col("new_buyer_gmv"), total).alias("new_buyer_gmv_share"),
+    )
+
+
 # Days from a buyer's first to second counted order, as histogram buckets:
 # (first day of the bucket, label). A buyer with no second order falls in NO_REPEAT.
 REPEAT_BUCKETS = (
