@@ -121,3 +121,23 @@ def test_date_spine_has_every_day_once_and_nothing_for_an_empty_window(spark, st
     got = [r.grass_date for r in date_spine(spark, start, end).collect()]
     assert sorted(got) == [start + dt.timedelta(days=i) for i in range(days)]
     assert date_spine(spark, start, end).schema["grass_date"].dataType.typeName() == "date"
+
+
+def test_order_value_bands_place_each_order_by_its_own_gmv(spark):
+    from decimal import Decimal as D
+
+    from tradelens.config import standard_params
+    from tradelens.operators.sales import order_value_bands_monthly
+    from tradelens.sources.tables import SCHEMAS
+
+    # Made-up orders: exact band edges, a negative and a missing GMV, one excluded order.
+    gmvs = [D("0.00"), D("4.99"), D("5.00"), D("249.99"), D("250.00"), D("-1.00"), None]
+    rows = [(i, 1, 2, "2021-03-04 10:00:00", "COMPLETED", None, "X", 0, g) for i, g in enumerate(gmvs)]
+    rows.append((99, 1, 2, "2021-03-04 10:00:00", "COMPLETED", None, "X", 1, D("7.00")))
+    headers = spark.createDataFrame(rows, SCHEMAS["order_headers"])
+    result = order_value_bands_monthly(headers, standard_params()).collect()
+    got = {r["band"]: (r["band_start_usd"], r["orders"]) for r in result}
+    assert got == {
+        "0-5": (0.0, 2), "5-10": (5.0, 1), "100-250": (100.0, 1), "250 and over": (250.0, 1),
+        "below 0": (None, 1), "unknown": (None, 1),
+    }

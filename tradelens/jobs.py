@@ -134,6 +134,12 @@ def buyer_cluster_overlap_monthly(spark: SparkSession, root: str, params: Report
     return sales.buyer_cluster_overlap_monthly(t.order_headers, reports.reusable_shop_day_clusters(t, p), p)
 
 
+def order_value_bands_monthly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Counted orders and GMV per month and order value band."""
+    t, p = _setup(spark, root, params)
+    return sales.order_value_bands_monthly(t.order_headers, p)
+
+
 def daily_platform_kpis(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Daily orders, GMV, sellers and buyers."""
     t, p = _setup(spark, root, params)

@@ -147,6 +147,44 @@ def buyer_cluster_overlap_monthly(order_headers: DataFrame, clusters: DataFrame,
     )
 
 
+# Order value bands in USD: (lower bound, label). An order falls in the band with the
+# largest lower bound not above its GMV; negative GMV is "below 0", missing GMV "unknown".
+ORDER_VALUE_BANDS = (
+    (0.0, "0-5"),
+    (5.0, "5-10"),
+    (10.0, "10-25"),
+    (25.0, "25-50"),
+    (50.0, "50-100"),
+    (100.0, "100-250"),
+    (250.0, "250 and over"),
+)
+
+
+def order_value_bands_monthly(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Counted orders and GMV per month and order value band, with the band's share of the month's orders.
+
+    Each order counts once in the band of its own GMV. The band is a column
+    expression, so the whole count is one map-side combined aggregation; the
+    share window runs over the aggregated rows (bands times months).
+    """
+    orders = orders_in_window(order_headers, params).where(is_counted_order("is_bi_excluded"))
+    gmv = as_double("gmv_usd")
+    start = F.when(gmv.isNull(), F.lit(None).cast("double")).when(gmv < 0, F.lit(None).cast("double"))
+    label = F.when(gmv.isNull(), F.lit("unknown")).when(gmv < 0, F.lit("below 0"))
+    for lower, name in reversed(ORDER_VALUE_BANDS):
+        start = start.when(gmv >= lower, F.lit(lower))
+        label = label.when(gmv >= lower, F.lit(name))
+    bands = orders.groupBy(*year_month("grass_date"), start.alias("band_start_usd"), label.alias("band")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        as_double(F.sum("gmv_usd")).alias("gmv"),
+    )
+    month_orders = F.sum("orders").over(Window.partitionBy("year", "month"))
+    return bands.select(
+        "year", "month", "band", "band_start_usd", "orders", "gmv",
+        (F.col("orders") / month_orders).alias("order_share"),
+    )
+
+
 def daily_platform_kpis(order_headers: DataFrame, params: ReportParams) -> DataFrame:
     """Orders, GMV, active sellers and buyers per day from order headers alone."""
     orders = orders_in_window(order_headers, params)
