@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelens import Tables
 from tradelens.config import standard_params
-from tradelens.operators import models, sales
+from tradelens.operators import models, sales, sellers
 from tradelens.plans.reports import cluster_growth_report, platform_growth_report, reusable_shop_day_clusters
 
 
@@ -114,3 +114,16 @@ def test_buyer_overlap_explains_the_cluster_buyer_gap(tables):
         # Each buyer in several clusters is counted at least once more in the cluster sum.
         assert r["cluster_buyer_sum"] - r["buyers"] >= r["multi_cluster_buyers"]
         assert (r["multi_cluster_buyers"] == 0) == (r["cluster_buyer_sum"] == r["buyers"])
+
+
+def test_seller_cohort_sizes_are_the_new_sellers_of_each_month(tables):
+    p = standard_params()
+    cohorts = {
+        (r["cohort_year"], r["cohort_month"]): r["cohort_size"]
+        for r in sellers.seller_cohort_gmv(tables.order_headers, p).where(F.col("months_since") == 0).collect()
+    }
+    churn = {
+        (r["year"], r["month"]): r["new_sellers"]
+        for r in sellers.seller_activity_churn(tables.order_headers, p).where(F.col("new_sellers") > 0).collect()
+    }
+    assert cohorts == churn
