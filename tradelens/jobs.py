@@ -510,6 +510,12 @@ def ads_revenue_asof_rate(spark: SparkSession, root: str, params: ReportParams |
 
 # Time series --------------------------------------------------------------
 
+def weekday_order_profile(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Orders and GMV by day of the week per year."""
+    t, p = _setup(spark, root, params)
+    return timeseries.weekday_order_profile(t.order_headers, p)
+
+
 def hourly_order_profile(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Orders and GMV by hour of day per year."""
     t, p = _setup(spark, root, params)

@@ -26,6 +26,26 @@ def hourly_order_profile(order_headers: DataFrame, params: ReportParams) -> Data
     return hourly.withColumn("order_share", F.col("orders") / F.sum("orders").over(per_year))
 
 
+def weekday_order_profile(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Orders and counted GMV per year and day of the week, with each weekday's share of the year.
+
+    Weekdays follow ISO numbering (1 = Monday to 7 = Sunday) and carry their
+    English name. Orders of any status count, as in the hourly profile.
+    """
+    orders = orders_in_window(order_headers, params)
+    counted = is_counted_order("is_bi_excluded")
+    daily = orders.groupBy(
+        F.year("grass_date").alias("year"),
+        (F.weekday("grass_date") + 1).alias("iso_weekday"),
+        F.date_format("grass_date", "EEEE").alias("weekday"),
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        as_double(F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0)))).alias("gmv"),
+    )
+    per_year = Window.partitionBy("year")
+    return daily.withColumn("order_share", F.col("orders") / F.sum("orders").over(per_year))
+
+
 def daily_gmv(order_headers: DataFrame, params: ReportParams) -> DataFrame:
     """Counted GMV of every day of the window, 0 for days without counted orders."""
     p = params.resolved()
