@@ -7,8 +7,9 @@ sets into common buckets. Links are confirmed on the full shingle sets.
 
 Sets that are equal are one class from the start, so exact copies cost
 nothing. A bucket never emits all its pairs: members are compared with its
-first member, then only where a bucket still spans several components, in
-cells of bounded size.
+first member. Where a bucket still spans several components, they are compared
+with members drawn at random, and at last with each other in cells of bounded
+size.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tradelens.llm.storage import stored
 from tradelens.llm.textbytes import TextBlock, constants, mix, signed, text_blocks
 
 BAND_ROWS = 4
-CELL = 24
+CELL = 16
 SKETCH = "doc_id long, text_key long, n_shingles long, class binary, bands array<long>"
 
 
@@ -109,7 +110,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.where(100 * common >= round(100 * threshold) * union).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, bands: int = 24, rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, bands: int = 24, rounds: int = 3) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_key, n_shingles, class and component_id.
 
     Two texts are linked when the Jaccard similarity of their sets of
@@ -118,21 +119,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, band
     words, null ones included, are linked with nothing. Rows without an id
     take part, but name a component only if none of its rows has an id. With
     24 bands of four values, a pair at similarity 0.8 misses every common
-    bucket about three times in a million. A bucket of more than 24 classes
-    that still spans several components is dealt into random cells ``rounds``
-    times.
+    bucket about three times in a million. All classes of a bucket are
+    compared until they are linked or, in a bucket of more than 16 classes,
+    have met the heads of ``rounds`` draws and the other classes of one cell.
+    As similar texts share many buckets, that links them by some path.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sketches = stored(keyed.mapInArrow(_sketches(size, bands), SKETCH), "sketches")
     named = sketches.where("class is not null")
-    classes = named.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("bands").alias("bands"))
+    classes = named.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"))
 
-    keys = classes.select("class", "text_key", F.explode("bands").alias("bucket"))
+    keys = classes.select("class", "row", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("class").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(keys.join(shared, "bucket"), "buckets")
-    wanted = members.select("class", "text_key").distinct()
-    texts = keyed.join(wanted.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "text")
-    sets = stored(texts.dropDuplicates(["text_key"]).select("text").mapInArrow(_full_sets(size), "class binary, shingles array<long>").dropDuplicates(["class"]), "shingles")
+    wanted = members.select(F.col("row.doc_id").alias("row_id"), F.col("row.text_key").alias("row_key")).distinct()
+    texts = keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("text_key") == F.col("row_key")), "left_semi")
+    sets = texts.select("text").mapInArrow(_full_sets(size), "class binary, shingles array<long>")
+    sets = stored(sets.dropDuplicates(["class"]), "shingles")
 
     heads = members.where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
     links = stored(_confirmed(heads, sets, threshold), "links")
@@ -142,20 +145,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, band
             "bucket", "n", "class", F.coalesce("component", "class").alias("component")
         )
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        cells = F.pmod(F.xxhash64("class", "bucket", F.lit(turn)), F.ceil(F.col("n") / CELL))
-        open_ = stored(placed.join(split.select("bucket"), "bucket").withColumn("cell", cells), "cells")
-        left = open_.select("bucket", "cell", F.col("class").alias("a"), F.col("component").alias("of_a"))
-        right = open_.select("bucket", "cell", F.col("class").alias("b"), F.col("component").alias("of_b"))
-        pairs = left.join(right, ["bucket", "cell"]).where("a < b and of_a != of_b").select("a", "b").distinct()
-        more = stored(_confirmed(pairs, sets, threshold), "links")
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        component = connected_components(links)
+        draw = F.xxhash64("class", "bucket", F.lit(turn))
+        open_ = stored(placed.join(split.select("bucket"), "bucket").withColumn("draw", draw), "open")
+        if turn < rounds - 1:
+            heads = open_.groupBy("bucket").agg(F.min(F.struct("draw", "class", "component")).alias("head"))
+            pairs = open_.join(heads, "bucket").where("component != head.component").select(F.least("class", "head.class").alias("a"), F.greatest("class", "head.class").alias("b"))
+        else:
+            celled = open_.withColumn("cell", F.pmod("draw", F.ceil(F.col("n") / CELL)))
+            left = celled.select("bucket", "cell", F.col("class").alias("a"), F.col("component").alias("of_a"))
+            right = celled.select("bucket", "cell", F.col("class").alias("b"), F.col("component").alias("of_b"))
+            pairs = left.join(right, ["bucket", "cell"]).where("a < b and of_a != of_b").select("a", "b")
+        more = stored(_confirmed(pairs.distinct(), sets, threshold), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            component = connected_components(links)
 
     named_by = classes.join(component, F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
     smallest = named_by.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    # Classes that stand alone and hold one row need no lookup.
     label = named_by.join(smallest, "component").select(F.col("class"), "component_id")
     return sketches.join(label, "class", "left").select(
         "doc_id", "text_key", "n_shingles", "class", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")

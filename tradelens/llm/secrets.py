@@ -57,10 +57,10 @@ def _pair(string: Column, i: Column) -> Column:
 
 
 def _pair_counts(strings: DataFrame) -> list[float]:
-    """How often each pair of characters occurs in a column ``string``, plus one."""
+    """How often each pair of characters occurs in a column ``string``, plus a little."""
     pairs = F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: _pair(F.col("string"), i))
     counted = strings.where(F.length("string") > 1).select(F.explode(pairs).alias("pair")).groupBy("pair").count()
-    counts = [1.0] * SIDE**2
+    counts = [0.05] * SIDE**2
     for pair, n in counted.collect():  # at most one row for each pair of the alphabet
         counts[pair] += n
     return counts
