@@ -88,7 +88,7 @@ class TextBlock:
 
 def text_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Whole texts in blocks of about ``most`` bytes, a longer text alone; null counts as empty."""
-    texts = pc.fill_null(column, "").cast(pa.large_string())
+    texts = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
