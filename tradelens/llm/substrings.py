@@ -8,8 +8,8 @@ stretch around such an anchor goes to the task of that anchor, which sorts
 its suffixes and reads earlier and later matches from the order.
 
 Stretches that repeat as a whole are told by their hash. An anchor with very
-many different stretches is not given to one task: its strings are hashed one
-by one and counted by a distributed aggregation, with the same result.
+many different stretches is not given to one task: its stretches are cut anew
+by longer pieces, at last as long as the strings themselves.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from tradelens.llm.textbytes import TextBlock, mix, ranges, signed, text_blocks
 
 CROWD = 256
 GROUP_BYTES = 1 << 20
-STRETCH = "doc_id long, text_key long, start int, n int, anchor long, content long"
+STRETCH = "doc_id long, text_key long, offset int, start int, n int, anchor long, content long"
+TEXT = ["doc_id", "text_key", "offset"]
 RANGE = "doc_id long, text_key long, start int, end int"
 
 
@@ -66,15 +67,15 @@ def _stretches(length: int, piece: int):
                     start = (begin - block.bounds[text]).astype(np.int32)
                     columns = [start, n.astype(np.int32), signed(anchor), signed(content)]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), *map(pa.array, columns)],
-                        ["doc_id", "text_key", "start", "n", "anchor", "content"],
+                        [*[batch.column(c).take(rows) for c in TEXT], *map(pa.array, columns)],
+                        [*TEXT, "start", "n", "anchor", "content"],
                     )
 
     return read
 
 
 def _contexts(length: int):
-    """The bytes of each wanted stretch: rows (doc.., text, wanted) to one row per stretch."""
+    """The bytes of every wanted stretch, as a text of its own."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +85,11 @@ def _contexts(length: int):
             texts = [t.as_py() for t in batch.column("text").cast(pa.large_binary())]
             start, n = rows.field("start").to_numpy(), rows.field("n").to_numpy()
             cut = [texts[i][s : s + k + length - 1] for i, s, k in zip(of, start, n)]
+            offset = batch.column("offset").to_numpy()[of] + start
             of = pa.array(of)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(of), batch.column("text_key").take(of), *[rows.field(c) for c in ("start", "n", "anchor", "copies", "crowd")], pa.array(cut, pa.binary())],
-                ["doc_id", "text_key", "start", "n", "anchor", "copies", "crowd", "bytes"],
+                [batch.column("doc_id").take(of), batch.column("text_key").take(of), pa.array(offset), *[rows.field(c) for c in ("n", "anchor", "crowd")], pa.array(cut, pa.binary())],
+                [*TEXT, "n", "anchor", "crowd", "text"],
             )
 
     return read
@@ -97,9 +99,9 @@ def _matches(length: int, keep_first: bool):
     """Repeated strings within one group of anchors, as byte ranges."""
 
     def match(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("text_key", "ascending"), ("start", "ascending")])
-        data = np.frombuffer(b"".join(group.column("bytes").to_pylist()), np.uint8)
-        n, start = group.column("n").to_numpy().astype(np.int64), group.column("start").to_numpy()
+        group = group.sort_by([("doc_id", "ascending"), ("text_key", "ascending"), ("offset", "ascending")])
+        data = np.frombuffer(b"".join(group.column("text").to_pylist()), np.uint8)
+        n, start = group.column("n").to_numpy().astype(np.int64), group.column("offset").to_numpy()
         begin = np.cumsum(np.append(0, n[:-1] + length - 1))
         factors = previous_factors(data, ranges(begin, n), length)
         found = factors[:, 0] if keep_first else factors.max(1)
@@ -121,66 +123,52 @@ def _matches(length: int, keep_first: bool):
     return match
 
 
-def _strings(length: int):
-    """A hash of every string that starts in a stretch."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("bytes").cast(pa.large_binary()), 1 << 18):
-                n = np.diff(block.bounds) - length + 1
-                begin = ranges(block.bounds[:-1], n)
-                of = np.repeat(np.arange(len(n)), n)
-                rows = pa.array(of + block.first)
-                start = batch.column("start").take(rows).to_numpy() + begin - block.bounds[of]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(start.astype(np.int32)), pa.array(signed(block.hashes(block.prefix(), begin, begin + length)))],
-                    ["doc_id", "text_key", "start", "string"],
-                )
-
-    return read
-
-
-def repeated_ranges(docs: DataFrame, length: int = 200, keep_first: bool = True, piece: int = 80) -> DataFrame:
-    """(doc_id, text_key, start, end) of the bytes covered by a string of ``length`` bytes that starts elsewhere too.
-
-    With ``keep_first``, only later copies count: those in a document with a
-    larger doc_id (null first), or further on in the same text. Otherwise all
-    copies do. Rows that repeat both id and text are one document for the
-    choice of the first copy. Ranges may overlap. Texts shorter than
-    ``length``, null ones included, have none.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
-    runs = texts.mapInArrow(_stretches(length, piece), STRETCH)
+def _repeated(texts: DataFrame, length: int, keep_first: bool, pieces: tuple[int, ...]) -> DataFrame:
+    """Ranges of repeated strings among ``texts`` (doc_id, text_key, offset in the document, text)."""
+    runs = texts.mapInArrow(_stretches(length, pieces[0]), STRETCH)
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_anchor"), (F.min("content") != F.max("content")).alias("mixed")).where("n_anchor > 1")
     again = stored(runs.join(shared.drop("n_anchor"), "anchor"), "stretches")
 
-    place = F.struct("doc_id", "text_key", "start")
-    kinds = stored(again.groupBy("anchor", "content", "mixed").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "n")).alias("first")), "contents")
+    # Stretches that repeat from end to end.
+    place = F.struct("doc_id", "text_key", "offset", "start")
+    kinds = again.groupBy("anchor", "content", "mixed").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_key", "offset", "start", "n")).alias("first"))
+    kinds = stored(kinds, "contents")
     whole = again.join(kinds.where("copies > 1").select("anchor", "content", "first"), ["anchor", "content"])
     if keep_first:
-        whole = whole.where(~place.eqNullSafe(F.struct("first.doc_id", "first.text_key", "first.start")))
-    found = whole.select("doc_id", "text_key", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
+        whole = whole.where(~place.eqNullSafe(F.struct(*[f"first.{c}" for c in (*TEXT, "start")])))
+    begin = F.col("offset") + F.col("start")
+    found = whole.select("doc_id", "text_key", begin.alias("start"), (begin + F.col("n") + (length - 1)).alias("end"))
 
+    # One stretch of each content, where an anchor has several.
     mixed = kinds.where("mixed")
     crowds = mixed.groupBy("anchor").agg((F.count(F.lit(1)) > CROWD).alias("crowd"))
-    wanted = mixed.join(crowds, "anchor").groupBy(F.col("first.doc_id").alias("of_id"), F.col("first.text_key").alias("of_key")).agg(
-        F.collect_list(F.struct("first.start", "first.n", "anchor", "copies", "crowd")).alias("wanted")
+    wanted = mixed.join(crowds, "anchor").groupBy(*[F.col(f"first.{c}").alias(f"of_{c}") for c in TEXT]).agg(
+        F.collect_list(F.struct("first.start", "first.n", "anchor", "crowd")).alias("wanted")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))
-    once = texts.join(wanted, same).select("doc_id", "text_key", "text", "wanted")
-    cut = once.mapInArrow(_contexts(length), "doc_id long, text_key long, start int, n int, anchor long, copies long, crowd boolean, bytes binary")
-    contexts = stored(cut.dropDuplicates(["doc_id", "text_key", "start"]), "contexts")
-
-    size = contexts.where("not crowd").agg(F.sum(F.length("bytes"))).first()[0] or 0
-    groups = contexts.where("not crowd").withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(size // GROUP_BYTES + 1)))
-    found = found.union(groups.groupBy("part").applyInArrow(_matches(length, keep_first), RANGE))
-
-    strings = contexts.where("crowd").select("doc_id", "text_key", "start", "bytes").mapInArrow(_strings(length), "doc_id long, text_key long, start int, string long")
-    copied = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
-    crowded = strings.join(copied, "string")
-    if keep_first:
-        crowded = crowded.where(~place.eqNullSafe(F.col("first")))
-    return found.union(crowded.select("doc_id", "text_key", "start", (F.col("start") + length).alias("end")))
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc_id")) & (F.col("text_key") == F.col("of_text_key")) & (F.col("offset") == F.col("of_offset"))
+    once = texts.join(wanted, same).select(*TEXT, "text", "wanted")
+    cut = once.mapInArrow(_contexts(length), "doc_id long, text_key long, offset int, n int, anchor long, crowd boolean, text binary")
+    contexts = stored(cut.dropDuplicates(TEXT), "contexts")
+    sizes = {r.crowd: r.size for r in contexts.groupBy("crowd").agg(F.sum(F.length("text")).alias("size")).collect()}
+    if False in sizes:
+        part = F.pmod(F.xxhash64("anchor"), F.lit(sizes[False] // GROUP_BYTES + 1))
+        found = found.union(contexts.where("not crowd").groupBy(part.alias("part")).applyInArrow(_matches(length, keep_first), RANGE))
+    if True in sizes:
+        found = found.union(_repeated(contexts.where("crowd").select(*TEXT, "text"), length, keep_first, pieces[1:]))
+    return found
+
+
+def repeated_ranges(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
+    """(doc_id, text_key, start, end) of the bytes covered by a string of ``length`` bytes that starts elsewhere too.
+
+    With ``keep_first``, only later copies count: those in a document with a
+    larger doc_id (null first), or further on in the same text. Otherwise all
+    copies do. Rows that repeat both id and text are one document for the
+    choice of the first copy. Ranges may overlap. Texts shorter than
+    ``length``, null ones included, have none. ``length`` is 20 or more.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), F.lit(0).alias("offset"), "text")
+    return _repeated(texts, length, keep_first, (length * 2 // 5, length * 4 // 5, length))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
