@@ -124,14 +124,15 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> QualityModel | None:
-    """Fit on at most ``max_rows`` labelled documents that are not held out; None if there are none.
+    """Fit on up to about ``max_rows`` labelled documents that are not held out; None if there are none.
 
     Labels without a quality or an id are left out. Of several labels of one
     document the lowest counts.
     """
     usable = labels.where("doc_id is not null and quality is not null").where(~held_out(F.col("doc_id")))
-    chosen = usable.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality")  # at most max_rows pairs of numbers
+    step = usable.count() // max_rows + 1
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality")  # about max_rows pairs of numbers
     tables = sample.coalesce(8).mapInArrow(_gather, "vectors binary").collect()  # eight tables at most
     vectors = sum((np.frombuffer(t.vectors, np.float32) for t in tables), np.zeros(2 * SLOTS * DIMS, np.float32)).reshape(2, SLOTS, DIMS)
     vectors = vectors / (np.linalg.norm(vectors, axis=2, keepdims=True) + 1e-6)

@@ -78,13 +78,12 @@ def character_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
     return [math.log(a / b) for a, b in zip(*models)]
 
 
-def find_secrets(docs: DataFrame, sample_docs: int = 1000, sample_strings: int = 20_000, least_ratio: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, sample_docs: int = 1000, least_ratio: float = 0.5) -> DataFrame:
     """One row per row of ``docs``: doc_id and ``spans``, an array of (start, kind, end, string) in order.
 
     ``kind`` is a place in :data:`KINDS`, and ends are exclusive. The models
-    are fitted on at most ``sample_strings`` strings that the patterns found
-    and on the identifiers of at most ``sample_docs`` documents; every text is
-    scanned whole. ``least_ratio`` is the log-likelihood ratio per character
+    are fitted on all strings that the patterns found and on the identifiers
+    of about ``sample_docs`` documents; every text is scanned whole. ``least_ratio`` is the log-likelihood ratio per character
     from which a string is random. Random strings that overlap a pattern's
     match are part of it. A null text counts as empty and has no spans.
     """
@@ -98,8 +97,8 @@ def find_secrets(docs: DataFrame, sample_docs: int = 1000, sample_strings: int =
         "secrets",
     )
     random = scanned.select(F.explode("base.string").alias("string")).where("length(string) >= 16 and string rlike '[0-9]'")
-    random = random.orderBy(F.xxhash64("string")).limit(sample_strings)
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    step = scanned.count() // sample_docs + 1
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
     numbered = some.select(F.explode(F.sequence(F.lit(1), F.lit(16))).alias("n"), F.coalesce("text", F.lit("")).alias("text"))
     random = random.union(numbered.select(F.base64(F.unhex(F.sha2(F.concat_ws(" ", "n", "text"), 256)))))
     ordinary = some.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("string"))
