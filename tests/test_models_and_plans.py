@@ -33,11 +33,11 @@ def test_buyer_value_model_ranks_future_gmv(tables):
 
 def test_forecast_covers_each_cluster_for_three_months(tables):
     report = cluster_growth_report(tables, standard_params())
-    forecast = models.gmv_forecast_by_cluster(report).collect()
+    forecast = models.gmv_forecast_by_cluster(report, standard_params()).collect()
     clusters = {r["cluster"] for r in report.select("cluster").distinct().collect()}
     assert {(r["cluster"], r["horizon"]) for r in forecast} == {(c, h) for c in clusters for h in (1, 2, 3)}
     assert all(r["gmv_forecast"] >= 0 and r["orders_forecast"] >= 0 for r in forecast)
-    assert min((r["year"], r["month"]) for r in forecast) > (2021, 8)
+    assert min((r["year"], r["month"]) for r in forecast) == (2021, 10)
 
 
 def test_kmeans_assigns_every_shop_one_segment(tables):

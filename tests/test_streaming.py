@@ -108,3 +108,18 @@ def test_ads_spend_drops_repeated_advert_days_whenever_they_arrive(spark, work):
     streams.ads_spend_daily_stream(spark, paths, max_files_per_trigger=1)
     got = {(r["grass_date"], r["shop_id"]): tuple(r)[2:] for r in streams.read_keyed_table(spark, paths.output, ["grass_date", "shop_id"]).collect()}
     assert got == {(d, 9): (3, 1500.0, 16, 2), (dt.date(2021, 3, 2), 9): (1, 1.0, 2, 0)}
+
+
+def test_events_years_late_are_kept_in_any_batches(spark, work):
+    day = lambda year: dt.datetime(year, 5, 1)
+    files = [[(1, 10, 0, 1, day(2021))], [(2, 11, 0, 1, day(2019)), (1, 10, 0, 1, day(2021))], [(3, 10, 0, 2, day(2018))]]
+    found = []
+    for name, per_batch in (("one", None), ("each", 1)):
+        src = os.path.join(work, name, "in")
+        os.makedirs(src)
+        for i, rows in enumerate(files):
+            _land(src, f"{i}.parquet", rows, EVENT_TYPES)
+        paths = streams.StreamPaths(src, os.path.join(work, name, "out"), os.path.join(work, name, "ck"))
+        streams.logistics_dedup_stream(spark, paths, max_files_per_trigger=per_batch)
+        found.append(sorted(r.log_id for r in streams.read_clean_logistics_events(spark, paths.output).collect()))
+    assert found == [[1, 2, 3]] * 2

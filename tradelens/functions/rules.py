@@ -94,4 +94,4 @@ def carrier_is_subsidised(carrier: Column | str, excluded: Sequence[str]) -> Col
 def numeric_id(text: Column | str) -> Column:
     """Integer value of an id made only of ASCII digits (leading zeros allowed), else null."""
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))

@@ -1,7 +1,8 @@
 """Runnable jobs: one function per query, taking a session and a table root.
 
 Each job reads the marketplace tables stored under ``root`` and returns the
-query's DataFrame without running it. Report parameters default to the
+query's DataFrame. Most do so without running it; the cluster, ranking, stream,
+pipeline and model jobs run steps first. Report parameters default to the
 standard run (``as_of`` = 2021-09-22); pass ``params`` to change them, e.g.
 ``ReportParams()`` for a run as of today.
 """
@@ -665,7 +666,7 @@ def buyer_value_model(spark: SparkSession, root: str, params: ReportParams | Non
 def gmv_forecast_by_cluster(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Three-month GMV and order forecast per cluster."""
     t, p = _setup(spark, root, params)
-    return models.gmv_forecast_by_cluster(reports.cluster_growth_report(t, p))
+    return models.gmv_forecast_by_cluster(reports.cluster_growth_report(t, p), p)
 
 
 def shop_segments_kmeans(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:

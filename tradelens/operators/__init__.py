@@ -1,6 +1,6 @@
 """DataFrame operators of the marketplace reports and the analyses around them.
 
 Each operator takes DataFrames (and report parameters) and returns a
-DataFrame; none triggers a Spark action except the size checks that guard
-broadcast joins.
+DataFrame. Only the ranking, model and similar multi-step operators run Spark
+jobs of their own.
 """

@@ -20,7 +20,7 @@ def ads_roas_by_shop_month(
     p = params.resolved()
     ads = qualifying_ads(ad_spend_daily, p).join(regional_fx_rates(fx_rates, p), "grass_date", "left")
     monthly = ads.groupBy("shop_id", *year_month("grass_date")).agg(
-        F.sum(as_double(zero_if_null("ads_expenditure_amt_local"))).alias("_spend"),
+        F.sum(zero_if_null("ads_expenditure_amt_local")).alias("_spend"),
         F.avg("exchange_rate").alias("_rate"),
     )
     counted = orders_in_window(order_headers, p).where(is_counted_order("is_bi_excluded"))
@@ -43,7 +43,7 @@ def ads_revenue_asof_rate(ad_spend_daily: DataFrame, fx_rates: DataFrame, params
     """
     p = params.resolved()
     daily = qualifying_ads(ad_spend_daily, p).groupBy("grass_date").agg(
-        F.sum(as_double(zero_if_null("ads_expenditure_amt_local"))).alias("_spend")
+        F.sum(zero_if_null("ads_expenditure_amt_local")).alias("_spend")
     )
     rates = fx_rates.where(
         (F.col("grass_region") == F.lit(p.fx_region)) & (F.col("grass_date") <= F.lit(p.window_end))

@@ -16,7 +16,6 @@ from tradelens.operators.dimensions import (
     lines_in_window,
     orders_in_window,
 )
-from tradelens.operators.joins import broadcast_if_bounded
 from tradelens.operators.ranking import top_k_per_group
 
 
@@ -57,13 +56,13 @@ def unmapped_categories(order_lines: DataFrame, category_clusters: DataFrame, pa
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")
     )
     unknown = per_category.join(
-        broadcast_if_bounded(current), per_category["level1_category"] == current["cat"], "left_anti"
+        current, per_category["level1_category"] == current["cat"], "left_anti"
     )
     suggestions = current.groupBy(F.lower(_trim_ws(F.col("cat"))).alias("_key")).agg(
         F.min("cat").alias("suggested_cat")
     )
     keyed = unknown.withColumn("_key", F.lower(_trim_ws(F.col("level1_category"))))
-    return keyed.join(broadcast_if_bounded(suggestions), "_key", "left").select(
+    return keyed.join(suggestions, "_key", "left").select(
         "level1_category", "lines", "orders", "suggested_cat"
     )
 
@@ -112,7 +111,7 @@ def promotion_usage_monthly(order_headers: DataFrame, fsv_promotions: DataFrame,
         F.count_distinct("order_id").alias("orders"),
         as_double(F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0)))).alias("gmv"),
     )
-    keys = broadcast_if_bounded(
+    keys = (
         eligible_fsv_promotions(fsv_promotions)
         .where(F.col("promotion_key").isNotNull())
         .select(F.col("promotion_key").alias("fsv_promotion_id"))

@@ -15,7 +15,6 @@ from tradelens.config import (
 )
 from tradelens.functions.dates import day_between, text_day, text_window_prefilter
 from tradelens.functions.rules import numeric_id
-from tradelens.operators.joins import broadcast_if_bounded
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -91,7 +90,7 @@ def shop_day_clusters(
         .distinct()
         .withColumn("is_cb", F.lit(True))
     )
-    mapping = broadcast_if_bounded(
+    mapping = (
         latest_category_groups(category_clusters).select(
             F.col("cat").alias("level1_category"), "group_cat"
         )

@@ -37,7 +37,7 @@ def _ads_by_shop_day(ad_spend_daily: DataFrame, fx_rates: DataFrame, params: Rep
     ``rate_sum / rated_rows``, which adds up exactly across shop-days.
     """
     spend = qualifying_ads(ad_spend_daily, params).groupBy("grass_date", "shop_id").agg(
-        F.sum(as_double(zero_if_null("ads_expenditure_amt_local"))).alias("spend"),
+        F.sum(zero_if_null("ads_expenditure_amt_local")).alias("spend"),
         F.count(F.lit(1)).alias("ad_rows"),
     )
     rates = regional_fx_rates(fx_rates, params)
@@ -48,12 +48,12 @@ def _ads_by_shop_day(ad_spend_daily: DataFrame, fx_rates: DataFrame, params: Rep
         "shop_id",
         "spend",
         F.when(has_rate, F.col("ad_rows")).otherwise(F.lit(0)).alias("rated_rows"),
-        F.when(has_rate, F.col("exchange_rate") * F.col("ad_rows")).otherwise(F.lit(0.0)).alias("rate_sum"),
+        F.when(has_rate, F.col("exchange_rate").cast("decimal(24,10)") * F.col("ad_rows").cast("decimal(12,0)")).otherwise(F.lit(0)).alias("rate_sum"),
     )
 
 
 def _paid_ads_rev(spend: F.Column, rate_sum: F.Column, rated_rows: F.Column, divisor: float) -> F.Column:
-    mean_rate = F.try_divide(rate_sum, rated_rows.cast("double"))
+    mean_rate = F.try_divide(rate_sum.cast("double"), rated_rows.cast("double"))
     return safe_ratio(spend, mean_rate) / F.lit(float(divisor))
 
 
@@ -233,11 +233,12 @@ def finance_monthly(
     """Monthly incentive cost, fees and ad revenue over the days that have incentive cost.
 
     Fees and ads of days without incentive cost are dropped; missing values
-    count as 0. All inputs are at most one row per day.
+    count as 0. All inputs are at most one row per day. Days are summed as
+    decimals, so the order of summing changes nothing.
     """
     days = incentive_daily.join(fees_daily, "grass_date", "left").join(ads_daily, "grass_date", "left")
     return days.groupBy(*year_month("grass_date")).agg(
-        *[F.sum(F.coalesce(F.col(m), F.lit(0.0))).alias(m) for m in FINANCE_MEASURES]
+        *[as_double(F.sum(zero_if_null(F.col(m).cast("decimal(28,8)")))).alias(m) for m in FINANCE_MEASURES]
     )
 
 

@@ -10,39 +10,21 @@ from tradelens.functions.money import growth_rate, safe_ratio
 
 
 def growth_month_over_month(platform: DataFrame) -> DataFrame:
-    """Orders, GMV and buyers against the previous calendar month of the platform report."""
-    cur = platform.select("year", "month", "orders", "gmv", "buyers", month_index("year", "month").alias("_m"))
-    prev = platform.select(
-        (month_index("year", "month") + 1).alias("_m"),
-        F.col("orders").alias("_orders"),
-        F.col("gmv").alias("_gmv"),
-        F.col("buyers").alias("_buyers"),
-    )
-    joined = cur.join(prev, "_m", "left")
-    return joined.select(
-        "year", "month", "orders", "gmv", "buyers",
-        growth_rate("orders", "_orders").alias("orders_growth"),
-        growth_rate("gmv", "_gmv").alias("gmv_growth"),
-        growth_rate("buyers", "_buyers").alias("buyers_growth"),
+    """Orders, GMV and buyers against the previous calendar month; one row per month, so one window holds them all."""
+    last_month = Window.orderBy(month_index("year", "month")).rangeBetween(-1, -1)
+    measures = ("orders", "gmv", "buyers")
+    return platform.select(
+        "year", "month", *measures, *[growth_rate(m, F.max(m).over(last_month)).alias(f"{m}_growth") for m in measures]
     )
 
 
 def growth_year_over_year_by_cluster(cluster: DataFrame) -> DataFrame:
     """GMV and orders per cluster and month against the same month a year earlier."""
-    cur = cluster.select("year", "month", "cluster", "gmv", "orders")
-    prev = cluster.select(
-        (F.col("year") + 1).alias("year"),
-        "month",
-        "cluster",
-        F.col("gmv").alias("gmv_prev_year"),
-        F.col("orders").alias("orders_prev_year"),
-    )
-    joined = cur.join(prev, ["year", "month", "cluster"], "left")
-    return joined.select(
-        "year", "month", "cluster", "gmv", "orders", "gmv_prev_year", "orders_prev_year",
-        growth_rate("gmv", "gmv_prev_year").alias("gmv_yoy"),
-        growth_rate("orders", "orders_prev_year").alias("orders_yoy"),
-    )
+    last_year = Window.partitionBy("cluster", "month").orderBy("year").rangeBetween(-1, -1)
+    measures = ("gmv", "orders")
+    return cluster.select(
+        "year", "month", "cluster", *measures, *[F.max(m).over(last_year).alias(f"{m}_prev_year") for m in measures]
+    ).select("*", *[growth_rate(m, f"{m}_prev_year").alias(f"{m}_yoy") for m in measures])
 
 
 def cumulative_gmv_by_cluster(cluster: DataFrame) -> DataFrame:

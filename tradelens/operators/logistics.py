@@ -14,7 +14,6 @@ from tradelens.config import (
 from tradelens.functions.dates import day_between, text_day, text_window_prefilter
 from tradelens.functions.rules import carrier_is_subsidised, pickup_flag
 from tradelens.operators.dimensions import eligible_fsv_promotions
-from tradelens.operators.joins import broadcast_if_bounded
 
 COST_MEASURES = (
     "scheduled_net_cpo",
@@ -96,7 +95,7 @@ def _promoted_orders(tables, params: ReportParams, start, end, in_period: F.Colu
     orders = orders.where(carrier_is_subsidised("shipping_carrier", params.excluded_carriers)).select(
         "order_id", "shop_id", "grass_date", "fsv_promotion_id", "order_be_status"
     )
-    keys = broadcast_if_bounded(
+    keys = (
         eligible_fsv_promotions(tables.fsv_promotions)
         .where(F.col("promotion_key").isNotNull())
         .select("promotion_key")

@@ -66,7 +66,7 @@ def missing_fx_days(ad_spend_daily: DataFrame, fx_rates: DataFrame, params: Repo
     """Days with qualifying ad spend but no exchange rate of the report region."""
     daily = qualifying_ads(ad_spend_daily, params).groupBy("grass_date").agg(
         F.count(F.lit(1)).alias("ad_rows"),
-        F.sum(as_double(zero_if_null("ads_expenditure_amt_local"))).alias("spend_local"),
+        as_double(F.sum(zero_if_null("ads_expenditure_amt_local"))).alias("spend_local"),
     )
     rated = regional_fx_rates(fx_rates, params).select("grass_date").distinct()
     return daily.join(rated, "grass_date", "left_anti")

@@ -10,7 +10,6 @@ from tradelens.functions.dates import year_month
 from tradelens.functions.money import as_double, safe_ratio, zero_if_null
 from tradelens.functions.rules import is_counted_order
 from tradelens.operators.dimensions import orders_in_window
-from tradelens.operators.joins import broadcast_if_bounded
 from tradelens.operators.ranking import top_k_per_group
 
 
@@ -239,7 +238,7 @@ def cluster_shop_drilldown(facts: DataFrame, clusters: DataFrame, k: int = 10) -
     top = top_k_per_group(
         per_shop, ["year", "month", "cluster"], [F.col("gmv").desc(), F.col("shop_id").asc()], k
     )
-    return top.join(broadcast_if_bounded(totals), ["year", "month", "cluster"], "inner").select(
+    return top.join(totals, ["year", "month", "cluster"], "inner").select(
         "year", "month", "cluster", F.col("rank").cast("int"), "shop_id", "orders",
         as_double("gmv").alias("gmv"),
         safe_ratio("gmv", "_cluster_gmv").alias("gmv_share"),

@@ -138,7 +138,7 @@ def shop_monthly_scorecard(
         .agg(F.sum(zero_if_null("commission_fee_usd")).alias("_commission"))
     )
     ads = qualifying_ads(ad_spend_daily, p).groupBy("shop_id", *year_month("grass_date")).agg(
-        F.sum(as_double(zero_if_null("ads_expenditure_amt_local"))).alias("_spend")
+        as_double(F.sum(zero_if_null("ads_expenditure_amt_local"))).alias("_spend")
     )
     keys = ["shop_id", "year", "month"]
     joined = orders.join(commission, keys, "left").join(ads, keys, "left")
@@ -250,7 +250,8 @@ def cb_share_monthly(order_headers: DataFrame, shop_days: DataFrame, params: Rep
         .distinct()
         .withColumn("_cb", F.lit(True))
     )
-    joined = orders.join(cb_days, ["shop_id", "grass_date"], "left")
+    by_day = orders.groupBy("shop_id", "grass_date").agg(F.sum("gmv_usd").alias("gmv_usd"))
+    joined = by_day.join(cb_days, ["shop_id", "grass_date"], "left")
     monthly = joined.groupBy(*year_month("grass_date")).agg(
         F.sum("gmv_usd").alias("_total"),
         F.sum(F.when(F.col("_cb"), F.col("gmv_usd")).otherwise(F.lit(0))).alias("_cb_gmv"),
@@ -266,8 +267,7 @@ def official_shop_share_monthly(order_headers: DataFrame, shop_days: DataFrame,
 
     An order is from an official shop when the shop's row for the order day
     has ``is_official_shop = 1``; a missing shop-day counts as not official.
-    Shop-days are reduced to distinct official (shop, day) keys first, so the
-    join adds at most one flag per order.
+    Orders are summed to shop-days before the join, so a busy shop is one row a day.
     """
     p = params.resolved()
     orders = orders_in_window(order_headers, p).where(is_counted_order("is_bi_excluded"))
@@ -278,9 +278,10 @@ def official_shop_share_monthly(order_headers: DataFrame, shop_days: DataFrame,
         .withColumn("_official", F.lit(True))
     )
     official = F.coalesce(F.col("_official"), F.lit(False))
-    monthly = orders.join(official_days, ["shop_id", "grass_date"], "left").groupBy(*year_month("grass_date")).agg(
-        F.count(F.lit(1)).alias("orders_total"),
-        F.count(F.when(official, F.lit(1))).alias("orders_official"),
+    by_day = orders.groupBy("shop_id", "grass_date").agg(F.sum("gmv_usd").alias("gmv_usd"), F.count(F.lit(1)).alias("n"))
+    monthly = by_day.join(official_days, ["shop_id", "grass_date"], "left").groupBy(*year_month("grass_date")).agg(
+        F.sum("n").alias("orders_total"),
+        F.sum(F.when(official, F.col("n")).otherwise(F.lit(0))).alias("orders_official"),
         F.sum("gmv_usd").alias("_total"),
         F.sum(F.when(official, F.col("gmv_usd")).otherwise(F.lit(0))).alias("_official_gmv"),
     )

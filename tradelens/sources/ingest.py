@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.functions.dates import is_valid_datetime_text, text_day
 from tradelens.sources.tables import SCHEMAS
@@ -70,6 +72,7 @@ def ingest_order_lines(
     ``source``) is where the declared schema is verified before anything runs.
     """
     check_declared_schema(spark, check_source or source, "order_lines")
+    before = _stored_rows(spark, clean_path) + _stored_rows(spark, quarantine_path)
     columns = [f.name for f in SCHEMAS["order_lines"].fields]
     lines = read_table_stream(spark, "order_lines", source).withColumn("reason", order_line_rejection())
     clean = lines.where(F.col("reason").isNull()).select(*columns, text_day("create_datetime").alias("grass_date"))
@@ -91,15 +94,21 @@ def ingest_order_lines(
         .start()
     )
     rejected_query.awaitTermination()
-    rows_read = sum(int(p["numInputRows"]) for p in clean_query.recentProgress)
-    return IngestReport(
-        rows_read=rows_read,
-        clean_rows=read_clean_order_lines(spark, clean_path).count(),
-        quarantined_rows=spark.read.parquet(quarantine_path).count(),
-    )
+    clean_rows, quarantined_rows = _stored_rows(spark, clean_path), _stored_rows(spark, quarantine_path)
+    return IngestReport(clean_rows + quarantined_rows - before, clean_rows, quarantined_rows)
+
+
+def _stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a table that may not exist yet, or hold no file."""
+    try:
+        return spark.read.schema(SCHEMAS["order_lines"]).parquet(path).count()
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
 
 
 def read_clean_order_lines(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean order-line table (committed files only)."""
-    columns = [f.name for f in SCHEMAS["order_lines"].fields]
-    return spark.read.parquet(clean_path).select(*columns, "grass_date")
+    schema = T.StructType([*SCHEMAS["order_lines"].fields, T.StructField("grass_date", T.DateType())])
+    return spark.read.schema(schema).parquet(clean_path)

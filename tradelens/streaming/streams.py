@@ -5,6 +5,11 @@ schema, keeps state in the checkpoint folder it is given (so a restart
 resumes without loss or double counting) and runs until the files present
 have been processed (``availableNow``), which suits scheduled runs; pass
 ``trigger={"processingTime": "1 minute"}`` for a continuously running job.
+
+No row is too late: duplicates are told by the ids seen so far, so results do
+not depend on how files fall into batches. The ids are state that grows with
+the table; keep it on disk with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from tradelens.config import (
     STATUS_SCHEDULED,
     ReportParams,
 )
-from tradelens.functions.dates import DATETIME_FORMAT, day_between, text_day
+from tradelens.functions.dates import day_between, text_day
 from tradelens.functions.money import as_double, zero_if_null
 from tradelens.functions.rules import is_counted_order
 from tradelens.sources.tables import SCHEMAS
@@ -52,13 +57,9 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
     return query
 
 
-def deduplicated_logistics_events(events: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Drop re-sent events (equal log_id) arriving within ``lateness`` of the first copy."""
-    return (
-        events.withColumn("_event_time", F.col("ctime").cast("timestamp"))
-        .withWatermark("_event_time", lateness)
-        .dropDuplicatesWithinWatermark(["log_id"])
-    )
+def deduplicated_logistics_events(events: DataFrame) -> DataFrame:
+    """Drop re-sent events (equal log_id), however late any of them arrives."""
+    return events.dropDuplicates(["log_id"])
 
 
 def logistics_dedup_stream(
@@ -120,13 +121,12 @@ def daily_order_totals_stream(
     spark: SparkSession,
     paths: StreamPaths,
     params: ReportParams,
-    lateness: str = "400 days",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep daily order counts and GMV current, including orders that arrive late.
 
-    Re-sent orders (equal order_id) within ``lateness`` count once. The state
+    Re-sent orders (equal order_id) count once. The state
     of the daily totals is one row per calendar day.
     """
     p = params.resolved()
@@ -134,9 +134,7 @@ def daily_order_totals_stream(
     dated = (
         orders.withColumn("grass_date", text_day("create_datetime"))
         .where(day_between("grass_date", p.start_date, p.window_end))
-        .withColumn("_event_time", F.try_to_timestamp("create_datetime", F.lit(DATETIME_FORMAT)))
-        .withWatermark("_event_time", lateness)
-        .dropDuplicatesWithinWatermark(["order_id"])
+        .dropDuplicates(["order_id"])
     )
     counted = is_counted_order("is_bi_excluded")
     totals = dated.groupBy("grass_date").agg(
@@ -171,7 +169,7 @@ def ads_spend_daily_stream(
     distinct = ads.dropDuplicates(["ad_id", "grass_date"])
     per_shop_day = distinct.groupBy("grass_date", "shop_id").agg(
         F.count(F.lit(1)).alias("adverts"),
-        F.sum(as_double(zero_if_null("ads_expenditure_amt_local"))).alias("spend_local"),
+        as_double(F.sum(zero_if_null("ads_expenditure_amt_local"))).alias("spend_local"),
         F.sum("impression_cnt").alias("impressions"),
         F.sum(F.when(F.col("is_ads_active") == 1, 1).otherwise(0)).cast("long").alias("active_adverts"),
     )
