@@ -47,7 +47,7 @@ def test_every_row_keeps_its_own_ranges(docs_of):
 
 
 def test_repeated_sentences_stay_where_they_stand_first(docs_of):
-    passage = "The old harbour lay quiet under the rain. Nobody had seen the lamps lit for nine winters!"
+    passage = "The old harbour lay quiet under the rain. Nobody had seen the lamps lit for nine winters, and the boats had long gone south with the last of the herring!"
     texts = [
         "It began like this. " + passage + " Then the wind rose.",
         "A common line.\n" + passage.upper().replace(" ", "  ") + "\nThe end came soon.",

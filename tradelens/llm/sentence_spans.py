@@ -2,7 +2,8 @@
 
 Every run of consecutive sentences is hashed and the hashes meet in one
 global aggregation. All sentences that a repeated run covers go, except where
-it stands first.
+it stands first. A comma, semicolon or colon ends a sentence too, as a passage
+often begins or stops within a long one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tradelens.llm.textbytes import constants, mix, signed, text_blocks
 
 SPAN = "doc_id long, text_key long, start int, end int, span long"
 _STOPS = np.zeros(256, bool)
-_STOPS[list(b".!?")] = True
+_STOPS[list(b".!?,;:")] = True
 
 
 def _spans(sentences: int, least_words: int):
@@ -66,7 +67,7 @@ def _spans(sentences: int, least_words: int):
     return read
 
 
-def repeated_sentence_spans(docs: DataFrame, sentences: int = 2, least_words: int = 12) -> DataFrame:
+def repeated_sentence_spans(docs: DataFrame, sentences: int = 2, least_words: int = 25) -> DataFrame:
     """(doc_id, text_key, start, end) of each span that stands earlier in the corpus, in bytes of its text.
 
     A span has ``sentences`` sentences, and more until it has ``least_words``
@@ -90,7 +91,7 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_sentences(docs: DataFrame, sentences: int = 2, least_words: int = 12) -> DataFrame:
+def remove_repeated_sentences(docs: DataFrame, sentences: int = 2, least_words: int = 25) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_removed (bytes), n_spans (removed stretches) and the text that stays.
 
     A null text counts as empty; further columns are ignored. See
