@@ -238,7 +238,7 @@ def finance_monthly(
     """
     days = incentive_daily.join(fees_daily, "grass_date", "left").join(ads_daily, "grass_date", "left")
     return days.groupBy(*year_month("grass_date")).agg(
-        *[as_double(F.sum(zero_if_null(F.col(m).cast("decimal(28,8)")))).alias(m) for m in FINANCE_MEASURES]
+        *[as_double(F.sum(zero_if_null(F.col(m).cast("decimal(34,16)")))).alias(m) for m in FINANCE_MEASURES]
     )
 
 
