@@ -6,19 +6,19 @@ as many permutations as it has values. Bands of the signature put similar
 sets into common buckets. Links are confirmed on the full shingle sets.
 
 Sets that are equal are one class from the start, so exact copies cost
-nothing. A bucket never emits all its pairs: members are compared with its
-first member. Where a bucket still spans several components, they are compared
-with members drawn at random, and at last with each other in cells of bounded
-size.
+nothing. A bucket never emits all its pairs: members are compared with a few
+of them first. Where a bucket still spans several components, these are
+compared with each other in cells of bounded size. Signatures rule most unlike pairs out before full sets are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
@@ -26,8 +26,11 @@ from tradelens.llm.storage import stored
 from tradelens.llm.textbytes import TextBlock, constants, mix, signed, text_blocks
 
 BAND_ROWS = 4
+HEADS = 2
 CELL = 16
-SKETCH = "doc_id long, text_key long, n_shingles long, class binary, bands array<long>"
+KEPT_BITS = 4
+PER_WORD = 64 // KEPT_BITS
+SKETCH = "doc_id long, text_key long, n_shingles long, class binary, bands array<long>, bits array<long>"
 
 
 def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +60,13 @@ def _classes(sets: np.ndarray, begins: np.ndarray) -> list[bytes]:
     return [bytes(x) for x in np.ascontiguousarray(np.stack(halves, 1)).view("V16").ravel()]
 
 
+def _bits(values: np.ndarray) -> np.ndarray:
+    """A few bits of each value in a row, packed into words."""
+    few = np.zeros((len(values), -(-values.shape[1] // PER_WORD) * PER_WORD), np.uint64)
+    few[:, : values.shape[1]] = values >> np.uint64(64 - KEPT_BITS)
+    return (few.reshape(len(values), -1, PER_WORD) << np.arange(0, 64, KEPT_BITS, dtype=np.uint64)).sum(2)
+
+
 def _sketches(size: int, bands: int):
     turns = constants(bands * BAND_ROWS // 2, 4) | np.uint64(1)
 
@@ -66,7 +76,7 @@ def _sketches(size: int, bands: int):
                 sets, bounds = shingle_sets(block, size)
                 n = np.diff(bounds)
                 some = np.flatnonzero(n)
-                names, keys = [None] * len(n), [None] * len(n)
+                names, keys, bits = [None] * len(n), [None] * len(n), [None] * len(n)
                 if len(some):
                     begins = bounds[some]
                     for i, name in zip(some, _classes(sets, begins)):
@@ -75,14 +85,15 @@ def _sketches(size: int, bands: int):
                     for turn in turns:
                         turned = sets * turn
                         extremes += [np.minimum.reduceat(turned, begins), np.maximum.reduceat(turned, begins)]
-                    values = np.stack(extremes, 1).reshape(len(some), bands, BAND_ROWS)
-                    found = mix((mix(values) * constants(BAND_ROWS, 5)).sum(2) + np.arange(bands, dtype=np.uint64))
-                    for i, row in zip(some, signed(found)):
-                        keys[i] = row
+                    values = mix(np.stack(extremes, 1))
+                    banded = values.reshape(len(some), bands, BAND_ROWS)
+                    found = mix((banded * constants(BAND_ROWS, 5)).sum(2) + np.arange(bands, dtype=np.uint64))
+                    for i, row, few in zip(some, signed(found), signed(_bits(values))):
+                        keys[i], bits[i] = row, few
                 rows = slice(block.first, block.first + len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[rows], batch.column("text_key")[rows], pa.array(n, pa.int64()), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "text_key", "n_shingles", "class", "bands"],
+                    [batch.column("doc_id")[rows], batch.column("text_key")[rows], pa.array(n, pa.int64()), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                    ["doc_id", "text_key", "n_shingles", "class", "bands", "bits"],
                 )
 
     return sketch
@@ -102,15 +113,53 @@ def _full_sets(size: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of classes whose shingle sets reach the threshold."""
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}"))
+    """The rows of ``pairs`` whose classes a and b have shingle sets that reach the threshold."""
+    side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return both.where(100 * common >= round(100 * threshold) * union).select("a", "b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    union = F.size("set_a") + F.size("set_b") - common
+    return both.where(100 * common >= round(100 * threshold) * union).select(pairs.columns)
+
+
+def _similar(a: str, b: str, threshold: float, bands: int) -> Column:
+    """Whether two sets may reach the threshold, by their sketches (n_shingles, bits).
+
+    Exact for the sizes. The signatures may differ by five standard deviations
+    more than those of sets at the threshold, which loses less than one such pair in a million.
+    """
+    values = bands * BAND_ROWS
+    spread = (values * (1 - threshold) * (threshold + 1 / KEPT_BITS)) ** 0.5 / 2
+    most = KEPT_BITS * (values * (1 - threshold) / 2 + 5 * spread)
+    words = range(-(-values // PER_WORD))
+    differing = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in words])
+    sizes = [f"{a}.n_shingles", f"{b}.n_shingles"]
+    return (100 * F.least(*sizes) >= round(100 * threshold) * F.greatest(*sizes)) & (differing <= most)
+
 
+def _with_heads(members: DataFrame, threshold: float, bands: int) -> DataFrame:
+    """Pairs (a, b) of each member of a bucket with the bucket's heads.
 
-def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, bands: int = 24, rounds: int = 3) -> DataFrame:
+    Heads come first in one of a few orders that all buckets share, so buckets with common members mostly have common heads.
+    """
+    pairs = [
+        members.where(_similar("sketch", f"{head}.sketch", threshold, bands)).select(F.least("class", f"{head}.class").alias("a"), F.greatest("class", f"{head}.class").alias("b"))
+        for head in (f"head_{turn}" for turn in range(HEADS))
+    ]
+    return reduce(DataFrame.union, pairs).where("a != b").distinct()
+
+
+def _across(members: DataFrame, component: DataFrame, threshold: float, bands: int, turn: int) -> DataFrame:
+    """Pairs (a, b) of classes that share a bucket and a cell but no component, with their components of_a and of_b."""
+    placed = members.join(component, "class", "left").select("bucket", "n", "class", "sketch", F.coalesce("component", "class").alias("component"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    cell = F.pmod(F.xxhash64("class", "bucket", F.lit(turn)), F.ceil(F.col("n") / CELL))
+    celled = stored(placed.join(split.select("bucket"), "bucket").select("bucket", cell.alias("cell"), "class", "sketch", "component"), "cells")
+    side = lambda name: celled.select("bucket", "cell", F.col("class").alias(name), F.col("component").alias(f"of_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    met = side("a").join(side("b"), ["bucket", "cell"]).where("a < b and of_a != of_b").where(_similar("sketch_a", "sketch_b", threshold, bands))
+    return met.select("a", "b", "of_a", "of_b").distinct()
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, bands: int = 24, rounds: int = 2) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_key, n_shingles, class and component_id.
 
     Two texts are linked when the Jaccard similarity of their sets of
@@ -121,46 +170,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, band
     24 bands of four values, a pair at similarity 0.8 misses every common
     bucket about three times in a million. All classes of a bucket are
     compared until they are linked or, in a bucket of more than 16 classes,
-    have met the heads of ``rounds`` draws and the other classes of one cell.
+    have met its heads and the other classes of ``rounds`` random cells.
     As similar texts share many buckets, that links them by some path.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sketches = stored(keyed.mapInArrow(_sketches(size, bands), SKETCH), "sketches")
     named = sketches.where("class is not null")
-    classes = named.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"))
+    classes = named.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"), F.first(F.struct("n_shingles", "bits")).alias("sketch"))
 
-    keys = classes.select("class", "row", F.explode("bands").alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.min("class").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    keys = classes.select("class", "sketch", "row", F.explode("bands").alias("bucket"))
+    heads = [F.min_by(F.struct("class", "sketch"), F.xxhash64("class", F.lit(turn))).alias(f"head_{turn}") for turn in range(HEADS)]
+    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *heads).where("n > 1")
     members = stored(keys.join(shared, "bucket"), "buckets")
     wanted = members.select(F.col("row.doc_id").alias("row_id"), F.col("row.text_key").alias("row_key")).distinct()
     texts = keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("text_key") == F.col("row_key")), "left_semi")
     sets = texts.select("text").mapInArrow(_full_sets(size), "class binary, shingles array<long>")
     sets = stored(sets.dropDuplicates(["class"]), "shingles")
 
-    heads = members.where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct()
-    links = stored(_confirmed(heads, sets, threshold), "links")
-    component = connected_components(links)
+    component = connected_components(stored(_confirmed(_with_heads(members, threshold, bands), sets, threshold), "links")).withColumnRenamed("node", "class")
     for turn in range(rounds):
-        placed = members.join(component.select(F.col("node").alias("class"), "component"), "class", "left").select(
-            "bucket", "n", "class", F.coalesce("component", "class").alias("component")
-        )
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        draw = F.xxhash64("class", "bucket", F.lit(turn))
-        open_ = stored(placed.join(split.select("bucket"), "bucket").withColumn("draw", draw), "open")
-        if turn < rounds - 1:
-            heads = open_.groupBy("bucket").agg(F.min(F.struct("draw", "class", "component")).alias("head"))
-            pairs = open_.join(heads, "bucket").where("component != head.component").select(F.least("class", "head.class").alias("a"), F.greatest("class", "head.class").alias("b"))
-        else:
-            celled = open_.withColumn("cell", F.pmod("draw", F.ceil(F.col("n") / CELL)))
-            left = celled.select("bucket", "cell", F.col("class").alias("a"), F.col("component").alias("of_a"))
-            right = celled.select("bucket", "cell", F.col("class").alias("b"), F.col("component").alias("of_b"))
-            pairs = left.join(right, ["bucket", "cell"]).where("a < b and of_a != of_b").select("a", "b")
-        more = stored(_confirmed(pairs.distinct(), sets, threshold), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            component = connected_components(links)
-
-    named_by = classes.join(component, F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
+        open_ = members if turn == 0 else members.where(F.col("n") > CELL)  # smaller buckets were compared whole
+        links = stored(_confirmed(_across(open_, component, threshold, bands, turn), sets, threshold), "links")
+        if links.isEmpty():
+            continue
+        joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).withColumnRenamed("component", "joined")
+        alone = classes.select("class").join(component, "class", "left").select("class", F.coalesce("component", "class").alias("component"))
+        component = alone.join(joined, F.col("component") == F.col("node"), "left").select("class", F.coalesce("joined", "component").alias("component"))
+
+    named_by = classes.join(component, "class", "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
     smallest = named_by.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     label = named_by.join(smallest, "component").select(F.col("class"), "component_id")
     return sketches.join(label, "class", "left").select(
