@@ -86,13 +86,13 @@ def test_upsert_inserts_replaces_and_ignores_repeats(spark, work):
              (3, 5, 9, "0000-00-00 00:00:00", "PAID", None, "X", 0, D("3.00")),
              (4, 5, 9, None, "PAID", None, "X", 0, D("4.00"))]
     table, quarantine = f"{work}/orders", f"{work}/quarantine"
-    first = merge_order_headers(spark, _orders(spark, batch), table, quarantine, buckets=4)
+    first = merge_order_headers(spark, _orders(spark, batch), table, quarantine)
     assert (first.changed_orders, first.quarantined_rows) == (2, 2)
-    repeat = merge_order_headers(spark, _orders(spark, batch), table, quarantine, buckets=4)
+    repeat = merge_order_headers(spark, _orders(spark, batch), table, quarantine)
     assert repeat.changed_orders == 0 and repeat.version == first.version
     later = [(2, 5, 9, "2021-01-02 10:00:00", "COMPLETED", None, "X", 0, D("2.50")),
              (5, 6, 9, "2021-01-03 10:00:00", "PAID", None, "X", 1, D("5.00"))]
-    third = merge_order_headers(spark, _orders(spark, later), table, quarantine, buckets=4)
+    third = merge_order_headers(spark, _orders(spark, later), table, quarantine)
     assert third.changed_orders == 2 and third.version == first.version + 1
     rows = {r["order_id"]: r for r in read_orders_table(spark, table).collect()}
     assert sorted(rows) == [1, 2, 5]
@@ -100,6 +100,19 @@ def test_upsert_inserts_replaces_and_ignores_repeats(spark, work):
     assert rows[1]["grass_date"] == dt.date(2021, 1, 1)
 
 
+def test_upsert_rewrites_only_the_months_of_changed_orders(spark, work):
+    order = lambda oid, created, gmv: (oid, 5, 9, created, "PAID", None, None, 0, D(gmv))
+    merge = lambda *rows: merge_order_headers(spark, _orders(spark, rows), f"{work}/orders", f"{work}/quarantine")
+    days = lambda: {r["order_id"]: str(r["grass_date"]) for r in read_orders_table(spark, f"{work}/orders").collect()}
+    march, april = order(1, "2021-03-01 10:00:00", "1.00"), order(2, "2021-04-01 10:00:00", "2.00")
+    assert merge(march, april, order(3, "2021-05-01 10:00:00", "3.00")).months_rewritten == 3
+    # March is unchanged, so only April is written again.
+    assert merge(march, order(2, "2021-04-01 10:00:00", "2.50")).months_rewritten == 1
+    # The only order of March moves to May: both months change and March is empty.
+    assert merge(order(1, "2021-05-02 10:00:00", "1.00")).months_rewritten == 2
+    assert days() == {1: "2021-05-02", 2: "2021-04-01", 3: "2021-05-01"}
+
+
 def test_refresh_rewrites_only_changed_months(spark, data_dir, work):
     root = os.path.join(data_dir, "sf0.001")
     params = ReportParams(as_of=dt.date(2021, 9, 22))

@@ -1,14 +1,14 @@
 """Merging batches of order headers into a current orders table keyed by order id.
 
-The table is hash-bucketed by order id and published through a
-:class:`SnapshotTable`: a merge rewrites only the buckets holding new or
-changed orders, and a batch that changes nothing publishes nothing.
+The table is partitioned by the month of creation and published through a
+:class:`SnapshotTable`. As a batch mostly holds recent orders, a merge rewrites
+only the few months that hold new or changed orders, and a batch that changes
+nothing publishes nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from tradelens.sources.tables import SCHEMAS
 ORDER_COLUMNS = [f.name for f in SCHEMAS["order_headers"].fields]
 STORED_SCHEMA = T.StructType(
     SCHEMAS["order_headers"].fields
-    + [T.StructField("grass_date", T.DateType()), T.StructField("bucket", T.IntegerType())]
+    + [T.StructField("grass_date", T.DateType()), T.StructField("year_month", T.IntegerType())]
 )
 
 
@@ -31,7 +31,7 @@ class MergeReport:
 
     changed_orders: int
     quarantined_rows: int
-    buckets_rewritten: int
+    months_rewritten: int
     version: int | None
 
 
@@ -40,10 +40,15 @@ def _fingerprint(df: DataFrame) -> str:
     return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def merge_order_headers(
-    spark: SparkSession, batch: DataFrame, table_root: str, quarantine_root: str, buckets: int = 64
-) -> MergeReport:
-    """Insert new orders and overwrite changed ones; quarantine rows without a valid time."""
+def _months(df: DataFrame) -> list[int]:
+    return [r["year_month"] for r in df.select("year_month").distinct().collect()]
+
+
+def merge_order_headers(spark: SparkSession, batch: DataFrame, table_root: str, quarantine_root: str) -> MergeReport:
+    """Insert new orders and overwrite changed ones; quarantine rows without a valid time.
+
+    An order whose creation time moves to another month leaves its old month.
+    """
     batch = batch.select(*ORDER_COLUMNS)
     valid = F.coalesce(is_valid_datetime_text("create_datetime"), F.lit(False))
     rejected = batch.where(~valid).withColumn(
@@ -60,26 +65,36 @@ def merge_order_headers(
         .agg(F.max(F.struct(*others)).alias("_r"))
         .select("order_id", *[F.col(f"_r.{c}").alias(c) for c in others])
         .withColumn("grass_date", text_day("create_datetime"))
-        .withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-        .select(*STORED_SCHEMA.names)
+        .withColumn("year_month", F.year("grass_date") * 100 + F.month("grass_date"))
     )
-    table = SnapshotTable(spark, table_root, ["bucket"])
+    table = SnapshotTable(spark, table_root, ["year_month"])
     current = table.read(STORED_SCHEMA)
-    same = reduce(
-        lambda a, b: a & b, [accepted[c].eqNullSafe(current[c]) for c in STORED_SCHEMA.names]
+    # Only ids and months of the whole table are read; full rows only of months that hold orders of the batch.
+    known = current.select("order_id", "year_month").join(accepted.select("order_id"), "order_id", "left_semi").cache()
+    stored = current.where(F.col("year_month").isin(_months(known))).select(
+        F.col("order_id"), F.struct(*others).alias("stored")
+    )
+    changed = (
+        accepted.join(stored, "order_id", "left")
+        .where(F.col("stored").isNull() | ~F.struct(*others).eqNullSafe(F.col("stored")))
+        .drop("stored")
+        .cache()
     )
-    changed = accepted.join(current, same, "left_anti").cache()
     changed_orders = changed.count()
-    if changed_orders == 0:
-        changed.unpersist()
-        return MergeReport(0, quarantined, 0, table.version())
-    touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-    kept = current.where(F.col("bucket").isin(touched)).join(changed.select("order_id"), "order_id", "left_anti")
-    version = table.publish(kept.unionByName(changed), info={"changed_orders": changed_orders})
+    version, touched = table.version(), []
+    if changed_orders:
+        left = known.join(changed.select("order_id"), "order_id", "left_semi")
+        touched = _months(changed.select("year_month").union(left.select("year_month")))
+        kept = current.where(F.col("year_month").isin(touched)).join(changed.select("order_id"), "order_id", "left_anti")
+        rows = kept.unionByName(changed).hint("rebalance", "year_month")  # few files per month, and large months split
+        version = table.publish(
+            rows, removed=[{"year_month": m} for m in touched], info={"changed_orders": changed_orders}
+        )
     changed.unpersist()
+    known.unpersist()
     return MergeReport(changed_orders, quarantined, len(touched), version)
 
 
 def read_orders_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current orders table: nine order columns and ``grass_date``."""
-    return SnapshotTable(spark, table_root, ["bucket"]).read(STORED_SCHEMA).select(*ORDER_COLUMNS, "grass_date")
+    return SnapshotTable(spark, table_root, ["year_month"]).read(STORED_SCHEMA).select(*ORDER_COLUMNS, "grass_date")
