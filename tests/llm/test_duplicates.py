@@ -73,6 +73,14 @@ def test_crowded_buckets(docs_of, monkeypatch):
     assert [got[i] for i in range(len(TEXTS))] == plain_groups(TEXTS, 2, 80)
 
 
+def test_copies_among_many_pages_of_one_template(docs_of):
+    words = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
+    template, own = words(80), [words(11) for _ in range(600)]
+    pages = own + [tail[:2] + words(9) for tail in own[:80]]
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(docs_of([" ".join(template + tail) for tail in pages]), size=2).collect()}
+    assert got == {i: i % 600 for i in range(680)}
+
+
 def test_dropping_near_duplicates(docs_of):
     kept = near.drop_near_duplicates(docs_of(TEXTS), size=2)
     groups = plain_groups(TEXTS, 2, 80)

@@ -9,6 +9,10 @@ Sets that are equal are one class from the start, so exact copies cost
 nothing. A bucket never emits all its pairs: members are compared with a few
 of them first. Where a bucket still spans several components, these are
 compared with each other in cells of bounded size. Signatures rule most unlike pairs out before full sets are read.
+
+What large buckets leave apart is then searched without chance. Put in one
+order, the rarest shingles first, two similar sets must have a common shingle
+near the front of both, so only classes with such a shingle are compared.
 """
 
 from __future__ import annotations
@@ -22,14 +26,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
+from tradelens.llm.repeats import maybe_repeated, repeated_keys
 from tradelens.llm.storage import stored
 from tradelens.llm.textbytes import TextBlock, constants, mix, signed, text_blocks
 
 BAND_ROWS = 4
 HEADS = 2
 CELL = 16
+SLOTS = 1 << 20
+BLOCK = 1024
 KEPT_BITS = 4
 PER_WORD = 64 // KEPT_BITS
+MEMBER = "class binary, sketch struct<n_shingles: long, bits: array<long>>, row struct<doc_id: long, text_key: long>, bucket long"
 SKETCH = "doc_id long, text_key long, n_shingles long, class binary, bands array<long>, bits array<long>"
 
 
@@ -99,6 +107,21 @@ def _sketches(size: int, bands: int):
     return sketch
 
 
+def _shared_buckets(shared: np.ndarray):
+    """A row for each bucket of a class that may hold another class."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands")
+            buckets = bands.flatten().to_numpy()
+            kept = np.flatnonzero(maybe_repeated(shared, buckets))
+            rows = pa.array(np.repeat(np.arange(len(batch)), bands.value_lengths().to_numpy())[kept])
+            names = ["class", "sketch", "row"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name).take(rows) for name in names), pa.array(buckets[kept])], [*names, "bucket"])
+
+    return read
+
+
 def _full_sets(size: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,18 +171,71 @@ def _with_heads(members: DataFrame, threshold: float, bands: int) -> DataFrame:
     return reduce(DataFrame.union, pairs).where("a != b").distinct()
 
 
-def _across(members: DataFrame, component: DataFrame, threshold: float, bands: int, turn: int) -> DataFrame:
-    """Pairs (a, b) of classes that share a bucket and a cell but no component, with their components of_a and of_b."""
+def _open(members: DataFrame, component: DataFrame) -> DataFrame:
+    """The members of buckets that span several components, each with its own."""
     placed = members.join(component, "class", "left").select("bucket", "n", "class", "sketch", F.coalesce("component", "class").alias("component"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    cell = F.pmod(F.xxhash64("class", "bucket", F.lit(turn)), F.ceil(F.col("n") / CELL))
-    celled = stored(placed.join(split.select("bucket"), "bucket").select("bucket", cell.alias("cell"), "class", "sketch", "component"), "cells")
+    return placed.join(split.select("bucket"), "bucket")
+
+
+def _in_cells(members: DataFrame, component: DataFrame, threshold: float, bands: int) -> DataFrame:
+    """Pairs (a, b) of classes that share a bucket and a cell but no component, with their components of_a and of_b."""
+    cell = F.pmod(F.xxhash64("class", "bucket"), F.ceil(F.col("n") / CELL))
+    celled = stored(_open(members, component).select("bucket", cell.alias("cell"), "class", "sketch", "component"), "cells")
     side = lambda name: celled.select("bucket", "cell", F.col("class").alias(name), F.col("component").alias(f"of_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     met = side("a").join(side("b"), ["bucket", "cell"]).where("a < b and of_a != of_b").where(_similar("sketch_a", "sketch_b", threshold, bands))
     return met.select("a", "b", "of_a", "of_b").distinct()
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, bands: int = 24, rounds: int = 2) -> DataFrame:
+def _fronts(held: np.ndarray, percent: int):
+    """The shingles of each set among which it shares one with every similar set, and how many stand from there on."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, keys, left = [], [], []
+            for row, shingles in enumerate(batch.column("shingles")):
+                values = shingles.values.to_numpy()
+                n = held[values & (SLOTS - 1)]
+                front = np.lexsort((values, n))[: len(values) - -(-percent * len(values) // 100) + 1]
+                shared = np.flatnonzero(n[front] > 1)
+                names.append(np.full(len(shared), row))
+                keys.append(values[front[shared]])
+                left.append(len(values) - shared)
+            if names:
+                columns = [batch.column("class").take(pa.array(np.concatenate(names))), pa.array(np.concatenate(keys)), pa.array(np.concatenate(left))]
+                yield pa.RecordBatch.from_arrays(columns, ["class", "shingle", "left"])
+
+    return read
+
+
+def _by_rare_shingles(members: DataFrame, component: DataFrame, sets: DataFrame, threshold: float, bands: int) -> DataFrame:
+    """Like :func:`_in_cells`, but every pair of the large buckets' classes that may reach the threshold.
+
+    Shingles are ordered by how many sets hold them, counted in a table of fixed size. Any order finds all pairs; this one meets few others.
+    """
+    percent = round(100 * threshold)
+    classes = stored(_open(members.where(F.col("n") > CELL), component).select("class", "sketch", "component").dropDuplicates(["class"]), "open")
+    open_sets = stored(sets.join(classes.select("class"), "class", "left_semi"), "open-sets")
+    slots = open_sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(SLOTS - 1).alias("slot")).count().toArrow()
+    held = np.zeros(SLOTS, np.int64)
+    held[slots.column("slot").to_numpy()] = slots.column("count").to_numpy()
+
+    keys = stored(open_sets.mapInArrow(_fronts(held, percent), "class binary, shingle long, left long").join(classes, "class"), "fronts")
+    # Most sets of a common key are often linked already. They need no comparison with each other.
+    groups = keys.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", F.xxhash64("class")).alias("main")
+    )
+    groups = groups.where("low != high").select("shingle", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    keyed = keys.join(groups, "shingle")
+    side = lambda name, block: keyed.select("shingle", "main", block.alias("block"), F.col("class").alias(name), F.col("component").alias(f"of_{name}"), F.col("left").alias(f"left_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    one = side("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("of_a != main")
+    other = side("b", F.pmod(F.xxhash64("class"), F.col("blocks"))).withColumnRenamed("main", "main_b")
+    common = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("sketch_a.n_shingles") + F.col("sketch_b.n_shingles"))
+    met = one.join(other, ["shingle", "block"]).where("of_a != of_b and (of_b = main_b or a < b)").where(common & _similar("sketch_a", "sketch_b", threshold, bands))
+    return met.select("a", "b", "of_a", "of_b").distinct()
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, bands: int = 24) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_key, n_shingles, class and component_id.
 
     Two texts are linked when the Jaccard similarity of their sets of
@@ -168,17 +244,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, band
     words, null ones included, are linked with nothing. Rows without an id
     take part, but name a component only if none of its rows has an id. With
     24 bands of four values, a pair at similarity 0.8 misses every common
-    bucket about three times in a million. All classes of a bucket are
-    compared until they are linked or, in a bucket of more than 16 classes,
-    have met its heads and the other classes of ``rounds`` random cells.
-    As similar texts share many buckets, that links them by some path.
+    bucket about three times in a million. All classes of a bucket that may
+    be similar are compared until they are linked, however large it is.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sketches = stored(keyed.mapInArrow(_sketches(size, bands), SKETCH), "sketches")
     named = sketches.where("class is not null")
     classes = named.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"), F.first(F.struct("n_shingles", "bits")).alias("sketch"))
+    classes = stored(classes, "classes")
 
-    keys = classes.select("class", "sketch", "row", F.explode("bands").alias("bucket"))
+    filled = repeated_keys(classes.select(F.explode("bands").alias("key")))
+    keys = classes.mapInArrow(_shared_buckets(filled), MEMBER)
     heads = [F.min_by(F.struct("class", "sketch"), F.xxhash64("class", F.lit(turn))).alias(f"head_{turn}") for turn in range(HEADS)]
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *heads).where("n > 1")
     members = stored(keys.join(shared, "bucket"), "buckets")
@@ -188,9 +264,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, band
     sets = stored(sets.dropDuplicates(["class"]), "shingles")
 
     component = connected_components(stored(_confirmed(_with_heads(members, threshold, bands), sets, threshold), "links")).withColumnRenamed("node", "class")
-    for turn in range(rounds):
-        open_ = members if turn == 0 else members.where(F.col("n") > CELL)  # smaller buckets were compared whole
-        links = stored(_confirmed(_across(open_, component, threshold, bands, turn), sets, threshold), "links")
+    for search in (
+        lambda: _in_cells(members, component, threshold, bands),
+        lambda: _by_rare_shingles(members, component, sets, threshold, bands),
+    ):
+        links = stored(_confirmed(search(), sets, threshold), "links")
         if links.isEmpty():
             continue
         joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).withColumnRenamed("component", "joined")
