@@ -60,3 +60,15 @@ def test_repeated_sentences_stay_where_they_stand_first(docs_of):
     assert got[1].text == "A common line.\nThe end came soon." and got[1].n_spans == 1
     assert [got[i].text for i in (0, 2, 3, 4, 5)] == [texts[0], texts[2], "", "", "No end mark"]
     assert remove_repeated_sentences(docs_of([])).collect() == []
+
+
+def test_repeated_lines_ends_and_parts_of_long_lines_go(docs_of):
+    words = lambda n: " ".join(f"w{random.randrange(10**9)}" for _ in range(n))
+    line, passage, part = words(60), f"{words(20)}. {words(10)}. {words(5)}. ", words(100)
+    own = [words(30) for _ in range(6)]
+    texts = [f"{own[i]}.\n{line}\n{own[i + 1]}. {passage}{own[i + 2]}." for i in (0, 3)]
+    texts += [f"{words(40)} {part} {words(40)}" for _ in range(2)] + ["so " * 60, "so " * 75]
+    got = {r.doc_id: r.text for r in remove_repeated_sentences(docs_of(texts)).collect()}
+    assert (got[0], got[1]) == (texts[0], f"{own[3]}.\n{own[4]}. {own[5]}.")
+    assert got[2] == texts[2] and 80 <= len(got[3].split()) <= 80 + 2 * 8
+    assert len(got[4].split()) < 50 and got[5] == ""
