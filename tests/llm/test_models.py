@@ -100,6 +100,17 @@ def test_edited_benchmark_passages_are_found(spark, docs_of):
     assert {r.doc_id for r in kept.collect()} == set(range(82)) - {i for i, _ in found}
 
 
+def test_short_and_heavily_edited_passages_are_found(spark, docs_of):
+    text = lambda n: " ".join("".join(random.choices("abcdefghijklmnop", k=5)) for _ in range(n))
+    items = [text(7) for _ in range(40)] + [text(16) for _ in range(40)]
+    # Made-up damage: 14 of the 95 letters and spaces of each longer item are replaced.
+    edit = lambda t: "".join("z" if i in places else c for places in [random.sample(range(len(t)), 14)] for i, c in enumerate(t))
+    docs = docs_of([f"{text(n % 5 + 30)} {item if n < 40 else edit(item)} {text(30)}" for n, item in enumerate(items)])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {r.doc_id for r in contamination.benchmark_passages(docs, benchmark).collect()}
+    assert found >= set(range(40)) and len(found) >= 76
+
+
 def test_licenses_are_inherited_from_the_nearest_folder(spark):
     files = [
         ("LICENSE", "Released under the MIT License."),

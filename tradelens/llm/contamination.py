@@ -24,11 +24,12 @@ from tradelens.llm.textbytes import TextBlock, constants, mix, text_blocks
 
 WINDOW = 32
 STEPS = 2 * WINDOW
-WALKS = 1
+#: At 15% edits, so many walks find 84% of items of 40 bytes, 99% of those of 60 and nearly all longer ones.
+WALKS = 16
 SAMPLES = 8
 SAMPLED = 14
-STRIDE = 3
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
+SLOT_BITS = 25
 
 #: For each walk and step, whether it moves on after each byte.
 _MOVES = (constants(WALKS * STEPS * 256, 21) >> np.uint64(63)).astype(np.int64).reshape(WALKS, STEPS, 256)
@@ -41,26 +42,25 @@ def folded(text: Column) -> Column:
     return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[^\\p{L}\\p{N}]+", " "))
 
 
-def _keys(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One key per walk and sample for the windows of ``data`` that begin ``at``."""
-    keys = np.zeros((WALKS, SAMPLES, len(at)), np.uint64)
+def _keys(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
+    """For each walk and sample, the keys of the windows of ``data`` that begin ``at``."""
     last = at + WINDOW - 1
     for walk in range(WALKS):
-        here = at.copy()
+        keys, here = np.zeros((SAMPLES, len(at)), np.uint64), at.copy()
         for step in range(STEPS):
             symbol = data[here]
             for sample in np.flatnonzero((_STEPS[walk] == step).any(1)):
-                keys[walk, sample] = keys[walk, sample] * np.uint64(257) + symbol
+                keys[sample] = keys[sample] * np.uint64(257) + symbol
             here = np.minimum(here + _MOVES[walk, step][symbol], last)
-    numbers = np.arange(WALKS * SAMPLES, dtype=np.uint64).reshape(WALKS, SAMPLES, 1)
-    return mix(keys * np.uint64(WALKS * SAMPLES) + numbers).reshape(WALKS * SAMPLES, len(at))
+        for sample in range(SAMPLES):
+            yield mix(keys[sample] * np.uint64(WALKS * SAMPLES) + np.uint64(walk * SAMPLES + sample))
 
 
-def _windows(block: TextBlock, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """Begin of a whole window at every ``stride``-th word of each text, and the text it belongs to."""
+def _windows(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Begin of a whole window at every word of each text, and the text it belongs to."""
     starts, _, first = block.words()
     text = np.repeat(np.arange(len(block)), np.diff(first))
-    fits = ((np.arange(len(starts)) - first[text]) % stride == 0) & (starts + WINDOW <= block.bounds[text + 1])
+    fits = starts + WINDOW <= block.bounds[text + 1]
     return starts[fits], text[fits]
 
 
@@ -85,22 +85,22 @@ class PassageIndex:
 
     def __post_init__(self) -> None:
         block = next(text_blocks(pa.array(self.items, pa.binary()), 1 << 40))
-        at, item = _windows(block, 1)
-        keys = _keys(block.data, at).ravel()
+        at, item = _windows(block)
+        keys = np.concatenate(list(_keys(block.data, at)))
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.item = np.tile(item, WALKS * SAMPLES)[order]
-        self.offset = np.tile(at - block.bounds[item], WALKS * SAMPLES)[order]
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self.keys >> np.uint64(42)] = True
+        self.item = np.tile(item.astype(np.int32), WALKS * SAMPLES)[order]
+        self.offset = np.tile((at - block.bounds[item]).astype(np.int32), WALKS * SAMPLES)[order]
+        self.maybe = np.zeros(1 << SLOT_BITS, bool)
+        self.maybe[self.keys >> np.uint64(64 - SLOT_BITS)] = True
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(row, place of the item, edits) for each item that a text holds with few enough edits."""
         for block in text_blocks(column):
-            at, text = _windows(block, STRIDE)
+            at, text = _windows(block)
             found = set()
             for keys in _keys(block.data, at):
-                hit = np.flatnonzero(self.maybe[keys >> np.uint64(42)])
+                hit = np.flatnonzero(self.maybe[keys >> np.uint64(64 - SLOT_BITS)])
                 low = np.searchsorted(self.keys, keys[hit], "left")
                 n = np.searchsorted(self.keys, keys[hit], "right") - low
                 window = np.repeat(hit, n)
