@@ -17,12 +17,15 @@ from tradelens.config import ReportParams, standard_params
 from tradelens.operators import (
     ads,
     approx,
+    baskets,
     buyers,
     catalog,
+    category_repair,
     delivery,
     dimensions,
     finance,
     growth,
+    ledger,
     logistics,
     models,
     quality,
@@ -30,7 +33,7 @@ from tradelens.operators import (
     sellers,
     timeseries,
 )
-from tradelens.plans import refresh, reports
+from tradelens.plans import nightly, refresh, reports
 from tradelens.plans.workspace import run_folder
 from tradelens.sources import ingest, upsert
 from tradelens.sources.tables import Tables
@@ -509,6 +512,77 @@ def ads_revenue_asof_rate(spark: SparkSession, root: str, params: ReportParams |
     return ads.ads_revenue_asof_rate(t.ad_spend_daily, t.fx_rates, p)
 
 
+# Order profit -------------------------------------------------------------
+
+def _line_amounts(tables: Tables, p: ReportParams) -> DataFrame:
+    """Fees and incentive cost per order id, stored once for the readers that need them."""
+    path = f"{run_folder(tables.spark, 'order_line_amounts')}/table"
+    ledger.order_line_amounts(tables.order_lines, p).write.parquet(path)
+    return tables.spark.read.parquet(path)
+
+
+def order_profit_ledger(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Fees, subsidies, shipping and contribution of every order.
+
+    Amounts of lines without an order are listed in a table of their own, whose place is logged.
+    """
+    t, p = _setup(spark, root, params)
+    amounts = _line_amounts(t, p)
+    unmatched = f"{run_folder(spark, 'lines_without_order')}/table"
+    ledger.lines_without_order(t.order_headers, amounts, p).write.parquet(unmatched)
+    LOG.info("order_profit_ledger: net lines without an order are listed in %s", unmatched)
+    return ledger.order_profit_ledger(t.order_headers, amounts, logistics.subsidised_shipments(t, p), p).select(
+        *ledger.LEDGER_COLUMNS
+    )
+
+
+def lines_without_order(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Fees and incentive costs that no order of the ledger accounts for."""
+    t, p = _setup(spark, root, params)
+    return ledger.lines_without_order(t.order_headers, ledger.order_line_amounts(t.order_lines, p), p)
+
+
+def shipping_cost_waterfall(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Shipping costs by whether, and why not, they reach the reports."""
+    t, p = _setup(spark, root, params)
+    return ledger.shipping_cost_waterfall(t, p)
+
+
+def subsidised_acquisition_payback(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """What buyers contribute after a subsidised first order, against the others."""
+    t, p = _setup(spark, root, params)
+    orders = ledger.order_profit_ledger(
+        t.order_headers, ledger.order_line_amounts(t.order_lines, p), logistics.subsidised_shipments(t, p), p
+    )
+    return ledger.acquisition_payback(orders, p)
+
+
+def gmv_growth_drivers(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """GMV growth over a year by driver."""
+    t, p = _setup(spark, root, params)
+    return growth.gmv_growth_drivers(t.order_headers, p)
+
+
+# Items --------------------------------------------------------------------
+
+def items_bought_together(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """The ten most frequent companions of each item."""
+    t, p = _setup(spark, root, params)
+    return baskets.items_bought_together(t.order_lines, p)
+
+
+def item_category_repair(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """The category each item's lines should carry; the repaired lines are written too, to a logged place."""
+    t, _ = _setup(spark, root, params)
+    folder = run_folder(spark, "item_category_repair")
+    category_repair.item_category_repair(t.order_lines, t.category_clusters).write.parquet(f"{folder}/items")
+    repairs = spark.read.parquet(f"{folder}/items")
+    lines = category_repair.repaired_order_lines(t.order_lines, t.category_clusters, repairs)
+    lines.write.parquet(f"{folder}/order_lines.parquet")
+    LOG.info("item_category_repair: repaired order lines are in %s/order_lines.parquet", folder)
+    return repairs
+
+
 # Time series --------------------------------------------------------------
 
 def weekday_order_profile(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
@@ -645,6 +719,15 @@ def growth_report_refresh(spark: SparkSession, root: str, params: ReportParams |
     return refresh.read_stored_report(spark, f"{folder}/report")
 
 
+def growth_reports_nightly(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Both growth reports, checked, computed and published in one run."""
+    t, p = _setup(spark, root, params)
+    published = f"{run_folder(spark, 'growth_reports')}/reports"
+    for check in nightly.run_nightly_reports(t, published, p):
+        LOG.info("growth_reports_nightly: %s", check)
+    return nightly.read_published(spark, published, p.as_of)
+
+
 # Models -------------------------------------------------------------------
 
 def pickup_failure_model(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:

@@ -129,7 +129,8 @@ def net_items_cluster(order_lines: DataFrame, params: ReportParams) -> DataFrame
     )
 
 
-def _line_costs() -> list[F.Column]:
+def line_costs() -> list[F.Column]:
+    """Platform-funded voucher, coin and rebate cost of a net line."""
     return [
         platform_share(
             "pv_voucher_code", "pv_rebate_by_platform_amt_usd", "sv_rebate_by_platform_amt_usd"
@@ -143,7 +144,7 @@ def _line_costs() -> list[F.Column]:
 
 def incentive_cost_lines(order_lines: DataFrame, params: ReportParams) -> DataFrame:
     """Each deduplicated net line with its platform voucher, coin and rebate cost."""
-    return net_items_platform(order_lines, params).select("*", *_line_costs())
+    return net_items_platform(order_lines, params).select("*", *line_costs())
 
 
 def incentive_cost_daily(order_lines: DataFrame, params: ReportParams) -> DataFrame:
@@ -205,7 +206,7 @@ def fees_and_costs_by_cluster(order_lines: DataFrame, clusters: DataFrame, param
         "grass_date",
         "shop_id",
         *[F.when(kept, zero_if_null(c)).otherwise(F.lit(0)).alias(FEE_OUTPUTS[c]) for c in FEE_COLUMNS],
-        *_line_costs(),
+        *line_costs(),
     )
     measures = ("commission_fee", "service_fee", "handling_fee", "voucher_cost", "coin_cost", "rebate_cost")
     shop_day = per_line.groupBy("grass_date", "shop_id").agg(*[F.sum(m).alias(m) for m in measures])

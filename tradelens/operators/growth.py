@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.dates import month_index
-from tradelens.functions.money import growth_rate, safe_ratio
+from tradelens.config import ReportParams
+from tradelens.functions.dates import month_index, month_start_of_index
+from tradelens.functions.money import as_double, growth_rate, safe_ratio
+from tradelens.functions.rules import is_counted_order
+from tradelens.operators.dimensions import orders_in_window
 
 
 def growth_month_over_month(platform: DataFrame) -> DataFrame:
@@ -91,3 +96,56 @@ def cluster_unit_economics(cluster: DataFrame) -> DataFrame:
         net.alias("net_revenue"),
         safe_ratio(net, gmv).alias("net_margin"),
     )
+
+
+def gmv_growth_drivers(order_headers: DataFrame, params: ReportParams) -> DataFrame:
+    """Each month's GMV growth over a year, split into buyers, orders per buyer and GMV per order.
+
+    GMV is the product of the three. With the logarithmic mean of both GMVs as
+    weight, each factor's share is weight times the log of its growth, and
+    the shares add up to the change exactly. If the window ends inside a month, the month a year
+    earlier is cut after the same day, so equal spans are compared.
+    """
+    p = params.resolved()
+    end = p.window_end
+    cut_month = end.year * 12 + end.month - 1 - 12
+    ends_inside = end.day < calendar.monthrange(end.year, end.month)[1]
+    orders = orders_in_window(order_headers, p).where(is_counted_order("is_bi_excluded"))
+    idx = month_index(F.year("grass_date"), F.month("grass_date"))
+    compared = (idx != cut_month) | (F.dayofmonth("grass_date") <= end.day) if ends_inside else F.lit(True)
+    per_buyer = orders.groupBy(idx.alias("idx"), "buyer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("gmv_usd").alias("gmv"),
+        F.count_if(compared).alias("compared_orders"),
+        F.sum(F.when(compared, F.col("gmv_usd")).otherwise(F.lit(0))).alias("compared_gmv"),
+    )
+    months = per_buyer.groupBy("idx").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("orders").alias("orders"),
+        as_double(F.sum("gmv")).alias("gmv"),
+        F.count_if(F.col("compared_orders") > 0).alias("buyers_before"),
+        F.sum("compared_orders").alias("orders_before"),
+        as_double(F.sum("compared_gmv")).alias("gmv_before"),
+    )
+    now = months.select("idx", "buyers", "orders", "gmv")
+    before = months.where(F.col("orders_before") > 0).select(
+        (F.col("idx") + 12).alias("idx"), "buyers_before", "orders_before", "gmv_before"
+    )
+    both = now.join(before, "idx").withColumn("gmv_change", F.col("gmv") - F.col("gmv_before"))
+    sold = (F.col("gmv") > 0) & (F.col("gmv_before") > 0)
+    weight = F.when(F.col("gmv") == F.col("gmv_before"), F.col("gmv")).otherwise(
+        F.col("gmv_change") / F.log1p(F.col("gmv_change") / F.col("gmv_before"))
+    )
+
+    def driver(value: F.Column, value_before: F.Column) -> F.Column:
+        return F.when(sold, weight * F.ln(value / value_before))
+
+    return both.select(
+        *month_start_of_index("idx"),
+        "gmv",
+        "gmv_before",
+        "gmv_change",
+        driver(F.col("buyers"), F.col("buyers_before")).alias("from_buyers"),
+        driver(F.col("orders") / F.col("buyers"), F.col("orders_before") / F.col("buyers_before")).alias("from_frequency"),
+        driver(F.col("gmv") / F.col("orders"), F.col("gmv_before") / F.col("orders_before")).alias("from_order_value"),
+    )

@@ -61,14 +61,18 @@ def reusable_shop_day_clusters(tables, params: ReportParams) -> DataFrame:
     return clusters.checkpoint(eager=True)
 
 
-def platform_growth_report(tables, params: ReportParams | None = None) -> DataFrame:
+def platform_growth_report(
+    tables, params: ReportParams | None = None, shipments: DataFrame | None = None
+) -> DataFrame:
     """Monthly growth, revenue and cost of the whole marketplace.
 
     One row per month with orders in the window; the seven finance columns are
-    null for a month without finance rows.
+    null for a month without finance rows. ``shipments`` may be given to reuse
+    stored subsidised shipments.
     """
     p = (params or ReportParams()).resolved()
-    shipments = logistics.subsidised_shipments(tables, p)
+    if shipments is None:
+        shipments = logistics.subsidised_shipments(tables, p)
     monthly_sales = sales.sales_monthly(sales.order_facts(tables.order_headers, shipments, p))
     monthly_finance = finance.finance_monthly(
         finance.incentive_cost_daily(tables.order_lines, p),
@@ -79,17 +83,22 @@ def platform_growth_report(tables, params: ReportParams | None = None) -> DataFr
 
 
 def cluster_growth_report(
-    tables, params: ReportParams | None = None, clusters: DataFrame | None = None, work_dir: str | None = None
+    tables,
+    params: ReportParams | None = None,
+    clusters: DataFrame | None = None,
+    shipments: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly growth, revenue and cost per seller cluster (CB, category group or Others).
 
     ``clusters`` may be given to reuse stored seller clusters (for example
     :func:`stored_shop_day_clusters`); otherwise they are built once for this run.
+    ``shipments`` may be given to reuse stored subsidised shipments.
     """
     p = (params or ReportParams()).resolved()
     if clusters is None:
         clusters = reusable_shop_day_clusters(tables, p)
-    shipments = logistics.subsidised_shipments(tables, p)
+    if shipments is None:
+        shipments = logistics.subsidised_shipments(tables, p)
     cluster_sales = sales.sales_by_cluster(sales.order_facts(tables.order_headers, shipments, p), clusters)
     cluster_finance = finance.finance_by_cluster(
         finance.fees_and_costs_by_cluster(tables.order_lines, clusters, p),
