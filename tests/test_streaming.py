@@ -11,9 +11,11 @@ from decimal import Decimal as D
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens import ReportParams
 from tradelens.streaming import streams
+from tradelens.streaming.sinks import KeyedTable, read_keyed_table
 
 ORDER_TYPES = pa.schema([
     ("order_id", pa.int64()), ("shop_id", pa.int64()), ("buyer_id", pa.int64()), ("create_datetime", pa.string()),
@@ -88,7 +90,7 @@ def test_logistics_dedup_and_milestones_survive_restart(spark, work):
     streams.logistics_milestones_stream(spark, miles, max_files_per_trigger=1)
     clean = streams.read_clean_logistics_events(spark, dedup.output).collect()
     assert sorted(r["log_id"] for r in clean) == [1, 2, 3, 4, 5, 6]
-    got = {r["orderid"]: r for r in streams.read_keyed_table(spark, miles.output, ["orderid"]).collect()}
+    got = {r["orderid"]: r for r in read_keyed_table(spark, miles.output).collect()}
     assert got[100]["first_scheduled_at"] == t(2021, 3, 1, 8) and got[100]["first_picked_up_at"] == t(2021, 3, 1, 12)
     assert got[100]["last_status"] == 5 and got[100]["events"] == 3
     assert got[200]["first_scheduled_at"] == t(2021, 2, 27, 9) and got[200]["first_failed_at"] == t(2021, 3, 3, 9)
@@ -106,7 +108,7 @@ def test_ads_spend_drops_repeated_advert_days_whenever_they_arrive(spark, work):
     streams.ads_spend_daily_stream(spark, paths, max_files_per_trigger=1)
     _land(src, "b.parquet", second, AD_TYPES)
     streams.ads_spend_daily_stream(spark, paths, max_files_per_trigger=1)
-    got = {(r["grass_date"], r["shop_id"]): tuple(r)[2:] for r in streams.read_keyed_table(spark, paths.output, ["grass_date", "shop_id"]).collect()}
+    got = {(r["grass_date"], r["shop_id"]): tuple(r)[2:] for r in read_keyed_table(spark, paths.output).collect()}
     assert got == {(d, 9): (3, 1500.0, 16, 2), (dt.date(2021, 3, 2), 9): (1, 1.0, 2, 0)}
 
 
@@ -123,3 +125,54 @@ def test_events_years_late_are_kept_in_any_batches(spark, work):
         streams.logistics_dedup_stream(spark, paths, max_files_per_trigger=per_batch)
         found.append(sorted(r.log_id for r in streams.read_clean_logistics_events(spark, paths.output).collect()))
     assert found == [[1, 2, 3]] * 2
+
+
+def test_overdue_pickups_appear_and_are_withdrawn(spark, work):
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    paths = streams.StreamPaths(src, os.path.join(work, "out"), os.path.join(work, "ck"))
+    t = dt.datetime
+
+    def overdue():
+        streams.pickup_times_stream(spark, paths, max_files_per_trigger=1)
+        return {r[0]: tuple(r)[1:] for r in streams.read_overdue_pickups(spark, paths.output).collect()}
+
+    # Order 10 is never picked up, 20 exactly at its deadline, 30 an hour after it; 40 only fails; 50 is cancelled.
+    _land(src, "a.parquet", [
+        (1, 10, 0, 1, t(2021, 3, 1, 8)), (2, 20, 0, 1, t(2021, 3, 1, 8)), (3, 20, 1, 2, t(2021, 3, 3, 8)),
+        (4, 30, 0, 1, t(2021, 3, 1, 8)), (5, 40, 0, 1, t(2021, 3, 1, 7)), (6, 40, 1, 4, t(2021, 3, 2, 7)),
+        (7, 50, 0, 1, t(2021, 3, 1, 7)), (8, 50, 1, 8, t(2021, 3, 2, 7)),
+    ], EVENT_TYPES)
+    assert set(overdue()) == {40}
+    # Another order's event moves the clock past the deadlines of 10 and 30.
+    _land(src, "b.parquet", [(9, 30, 1, 2, t(2021, 3, 3, 9)), (9, 30, 1, 2, t(2021, 3, 3, 9)), (10, 60, 0, 1, t(2021, 3, 4))], EVENT_TYPES)
+    got = overdue()
+    assert set(got) == {10, 30, 40}
+    assert got[30] == (t(2021, 3, 1, 8), t(2021, 3, 3, 8), t(2021, 3, 3, 9)) and got[10][2] is None
+    # Late events: 10 was picked up in time after all, and 20 had been scheduled a day earlier.
+    _land(src, "c.parquet", [(11, 10, 1, 2, t(2021, 3, 2, 8)), (12, 20, 0, 1, t(2021, 2, 28, 8))], EVENT_TYPES)
+    assert set(overdue()) == {20, 30, 40}
+    assert set(overdue()) == {20, 30, 40}
+
+
+def test_keyed_table_survives_a_stop_while_partitions_are_replaced(spark, work):
+    table = KeyedTable(work, ["id"], F.col("id") % 2)
+    rows = lambda *r: spark.createDataFrame(list(r), "id long, v string")
+    table.merge_batch(rows((1, "a"), (2, "a"), (3, "a")), 0)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+
+    whole = table._write
+    table._write = lambda df, path, mode: stop() if mode == "dynamic" else whole(df, path, mode)
+    with pytest.raises(Stopped):
+        table.merge_batch(rows((1, "b")), 1)
+    # The stop left a partition empty, as when its old files were removed and the new ones not yet in place.
+    spark.createDataFrame([], "id long, v string").write.mode("overwrite").parquet(os.path.join(work, "table", "_part=1"))
+    restarted = KeyedTable(work, ["id"], F.col("id") % 2)
+    restarted.merge_batch(rows((1, "b")), 1)
+    restarted.merge_batch(rows((4, "c")), 2)
+    assert sorted(map(tuple, read_keyed_table(spark, work).collect())) == [(1, "b"), (2, "a"), (3, "a"), (4, "c")]

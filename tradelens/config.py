@@ -11,11 +11,12 @@ HISTORY_START = dt.date(2015, 1, 1)
 STANDARD_AS_OF = dt.date(2021, 9, 22)
 
 # Business constants the reports must use verbatim:
-# logistics status codes (1 scheduled, 2 picked up, 4 pickup failed, 5 delivered),
+# logistics status codes (1 scheduled, 2 picked up, 4 pickup failed, 5 delivered, 8 cancelled),
 STATUS_SCHEDULED = 1
 STATUS_PICKED_UP = 2
 STATUS_PICKUP_FAILED = 4
 STATUS_DELIVERED = 5
+STATUS_CANCELLED = 8
 # the order status that blocks a scheduled-but-failed pickup from counting,
 INVALID_ORDER_STATUS = "INVALID"
 # order statuses that count as picked up even without a pickup event,

@@ -38,6 +38,7 @@ from tradelens.plans.workspace import run_folder
 from tradelens.sources import ingest, upsert
 from tradelens.sources.tables import Tables
 from tradelens.streaming import streams
+from tradelens.streaming.sinks import read_keyed_table
 
 LOG = logging.getLogger(__name__)
 
@@ -665,7 +666,7 @@ def logistics_milestones_stream(spark: SparkSession, root: str, params: ReportPa
     """Per-order milestone times kept current by a stream."""
     paths = _stream_paths(spark, root, "logistics_events", "logistics_milestones")
     streams.logistics_milestones_stream(spark, paths)
-    return streams.read_keyed_table(spark, paths.output, ["orderid"]).select(
+    return read_keyed_table(spark, paths.output).select(
         "orderid", "first_scheduled_at", "first_picked_up_at", "first_failed_at", "last_status", "events"
     )
 
@@ -682,11 +683,18 @@ def streaming_ads_spend_daily(spark: SparkSession, root: str, params: ReportPara
     """Per-shop daily ad spend kept current by a stream."""
     paths = _stream_paths(spark, root, "ad_spend_daily", "ads_spend_daily")
     streams.ads_spend_daily_stream(spark, paths)
-    return streams.read_keyed_table(spark, paths.output, ["grass_date", "shop_id"]).select(
+    return read_keyed_table(spark, paths.output).select(
         "grass_date", "shop_id", "adverts", "spend_local", "impressions", "active_adverts"
     )
 
 
+def streaming_pickup_overdue(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Orders whose pickup is more than 48 hours overdue, from a stream of logistics events."""
+    paths = _stream_paths(spark, root, "logistics_events", "pickup_times")
+    streams.pickup_times_stream(spark, paths)
+    return streams.read_overdue_pickups(spark, paths.output)
+
+
 # Pipelines ----------------------------------------------------------------
 
 def order_lines_ingest(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:

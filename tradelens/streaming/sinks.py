@@ -1,41 +1,84 @@
-"""Sinks for update-mode streams.
+"""A keyed table for streams: one row per key, brought up to date by every micro-batch.
 
-A streaming aggregation in update mode emits, per micro-batch, the new values
-of the keys that batch changed. :class:`KeyedChangeLog` stores each batch's
-rows in a folder of its own (rewritten whole if the batch is replayed after a
-failure, so replays never double count) and reads the current table as the
-latest value of every key.
+The table is partitioned by a number computed from the key, such as its month or
+a range of ids. A micro-batch rewrites only the partitions of the keys it
+changes, with Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BATCH_COLUMN = "_batch"
+PARTITION = "_part"
 
 
-class KeyedChangeLog:
-    """A table keyed by ``keys`` kept current by ``foreachBatch`` writes."""
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
+
+class KeyedTable:
+    """A table with one row per key, kept current by ``foreachBatch``.
+
+    ``partition`` computes a key's partition number. ``merge`` takes the stored rows of
+    the touched partitions and the batch's rows and returns the new rows; by
+    default a batch's row replaces the stored one of its key.
+
+    A batch is first merged into a staging table, then copied over the touched
+    partitions. If the job stops while partitions are being replaced, the
+    restarted stream replays the batch and copies the staged rows again, so no
+    row of another key is lost with a half-replaced partition.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        partition: Column,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ):
+        root = path.rstrip("/")
+        self._table, self._staged, self._staged_batch = f"{root}/table", f"{root}/staged", f"{root}/staged_batch"
         self.keys = list(keys)
+        self.partition = partition
+        self.merge = merge or self._replace
+
+    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch; merging the same batch again changes nothing."""
+        spark = batch.sparkSession
+        schema = T.StructType([*batch.schema.fields, T.StructField(PARTITION, T.LongType())])
+        last = _read_or_empty(spark, self._staged_batch, T.StructType([T.StructField("id", T.LongType())])).first()
+        if last is None or last["id"] != batch_id:
+            self._stage(spark, batch, schema)
+            spark.range(batch_id, batch_id + 1, 1, 1).write.mode("overwrite").parquet(self._staged_batch)
+        self._write(_read_or_empty(spark, self._staged, schema), self._table, "dynamic")
+
+    def _stage(self, spark: SparkSession, batch: DataFrame, schema: T.StructType) -> None:
+        changes = batch.withColumn(PARTITION, self.partition.cast("long")).persist()
+        touched = [r[0] for r in changes.select(PARTITION).distinct().collect()]
+        stored = _read_or_empty(spark, self._table, schema).where(F.col(PARTITION).isin(touched))
+        self._write(self.merge(stored, changes).select(*schema.names), self._staged, "static")
+        changes.unpersist()
+
+    def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
+        rows.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(
+            PARTITION
+        ).parquet(path)
+
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's changed rows; replaying a batch id rewrites the same folder."""
-        batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH_COLUMN}={int(batch_id):012d}"
-        )
-
-    def current(self) -> DataFrame:
-        """Latest row of every key (a map-side-combined ``max_by`` over the batches)."""
-        log = self.spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-        )
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows of a :class:`KeyedTable`."""
+    return spark.read.parquet(f"{path.rstrip('/')}/table").drop(PARTITION)

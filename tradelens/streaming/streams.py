@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.config import (
+    STATUS_CANCELLED,
     STATUS_PICKED_UP,
     STATUS_PICKUP_FAILED,
     STATUS_SCHEDULED,
@@ -30,7 +31,10 @@ from tradelens.functions.dates import day_between, text_day
 from tradelens.functions.money import as_double, zero_if_null
 from tradelens.functions.rules import is_counted_order
 from tradelens.sources.tables import SCHEMAS
-from tradelens.streaming.sinks import KeyedChangeLog
+from tradelens.streaming.sinks import PARTITION, KeyedTable, read_keyed_table
+
+# Orders per partition of tables keyed by order id; new orders touch the last partitions only.
+ORDERS_PER_PARTITION = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,14 @@ def read_table_stream(spark: SparkSession, table: str, source: str, max_files_pe
     return reader.parquet(source)
 
 
+def _order_range() -> Column:
+    return F.floor(F.col("orderid") / F.lit(ORDERS_PER_PARTITION))
+
+
+def _month() -> Column:
+    return F.year("grass_date") * 100 + F.month("grass_date")
+
+
 def _run(writer, trigger: dict | None) -> StreamingQuery:
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     if not trigger:
@@ -108,11 +120,11 @@ def logistics_milestones_stream(
         F.max_by("new_status", F.struct("ctime", "log_id")).alias("last_status"),
         F.count(F.lit(1)).alias("events"),
     )
-    sink = KeyedChangeLog(spark, paths.output, ["orderid"])
+    sink = KeyedTable(paths.output, ["orderid"], _order_range())
     writer = (
         per_order.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(sink.write_batch)
+        .foreachBatch(sink.merge_batch)
     )
     return _run(writer, trigger)
 
@@ -142,19 +154,18 @@ def daily_order_totals_stream(
         F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0))).alias("gmv"),
         F.count(F.lit(1)).alias("all_orders"),
     )
-    sink = KeyedChangeLog(spark, paths.output, ["grass_date"])
+    sink = KeyedTable(paths.output, ["grass_date"], _month())
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(sink.write_batch)
+        .foreachBatch(sink.merge_batch)
     )
     return _run(writer, trigger)
 
 
 def read_daily_order_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current daily totals kept by :func:`daily_order_totals_stream`."""
-    current = KeyedChangeLog(spark, output, ["grass_date"]).current()
-    return current.select("grass_date", "orders", as_double("gmv").alias("gmv"), "all_orders")
+    return read_keyed_table(spark, output).select("grass_date", "orders", as_double("gmv").alias("gmv"), "all_orders")
 
 
 def ads_spend_daily_stream(
@@ -173,15 +184,62 @@ def ads_spend_daily_stream(
         F.sum("impression_cnt").alias("impressions"),
         F.sum(F.when(F.col("is_ads_active") == 1, 1).otherwise(0)).cast("long").alias("active_adverts"),
     )
-    sink = KeyedChangeLog(spark, paths.output, ["grass_date", "shop_id"])
+    sink = KeyedTable(paths.output, ["grass_date", "shop_id"], _month())
     writer = (
         per_shop_day.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(sink.write_batch)
+        .foreachBatch(sink.merge_batch)
+    )
+    return _run(writer, trigger)
+
+
+def _earliest(status: Column) -> Column:
+    return F.min(F.when(status, F.col("ctime")))
+
+
+def _merge_pickups(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Earliest and latest times of stored and new rows per order; adding rows twice changes nothing."""
+    return stored.unionByName(changes).groupBy("orderid", PARTITION).agg(
+        *[F.min(c).alias(c) for c in ("scheduled_at", "picked_up_at", "cleared_at")], F.max("latest_at").alias("latest_at")
     )
+
+
+def pickup_times_stream(
+    spark: SparkSession, paths: StreamPaths, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Keep, per order, when it was first scheduled, first picked up and first cleared (picked up or cancelled).
+
+    Only earliest and latest times are kept, so re-sent events change
+    nothing, late events count as if they had come in time, and the stream needs no
+    state beside its table.
+    """
+    events = read_table_stream(spark, "logistics_events", paths.source, max_files_per_trigger)
+    s = F.col("new_status")
+    table = KeyedTable(paths.output, ["orderid"], _order_range(), _merge_pickups)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        per_order = batch.groupBy("orderid").agg(
+            _earliest(s == STATUS_SCHEDULED).alias("scheduled_at"),
+            _earliest(s == STATUS_PICKED_UP).alias("picked_up_at"),
+            _earliest(s.isin(STATUS_PICKED_UP, STATUS_CANCELLED)).alias("cleared_at"),
+            F.max("ctime").alias("latest_at"),
+        )
+        table.merge_batch(per_order, batch_id)
+
+    writer = events.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     return _run(writer, trigger)
 
 
-def read_keyed_table(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """Current rows of a table kept by an update-mode stream."""
-    return KeyedChangeLog(spark, output, keys).current()
+def read_overdue_pickups(spark: SparkSession, output: str, hours: int = 48) -> DataFrame:
+    """Orders scheduled but neither picked up nor cancelled within ``hours``, as of the latest event seen.
+
+    The clock is the newest event of any order: an order appears as soon as its deadline passes, without an event of its own,
+    and leaves again when a late event shows that it was cleared in time.
+    """
+    orders = read_keyed_table(spark, output)
+    now = orders.select(F.max("latest_at")).scalar()
+    deadline = F.col("scheduled_at") + F.make_dt_interval(hours=F.lit(hours))
+    late = orders.withColumn("deadline_at", deadline).where(
+        (F.col("deadline_at") < now) & (F.col("cleared_at").isNull() | (F.col("cleared_at") > F.col("deadline_at")))
+    )
+    return late.select("orderid", "scheduled_at", "deadline_at", "picked_up_at")
