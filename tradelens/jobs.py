@@ -30,6 +30,7 @@ from tradelens.operators import (
     models,
     quality,
     sales,
+    seller_churn,
     sellers,
     timeseries,
 )
@@ -754,6 +755,16 @@ def buyer_value_model(spark: SparkSession, root: str, params: ReportParams | Non
     return result.scores
 
 
+def seller_churn_model(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Risk that a recently active seller stops selling for 90 days (AUC logged)."""
+    t, p = _setup(spark, root, params)
+    path = f"{run_folder(spark, 'shop_days_sold')}/table"
+    seller_churn.shop_days_sold(t.order_headers, p).write.parquet(path)
+    result = seller_churn.seller_churn_model(spark.read.parquet(path), p)
+    LOG.info("seller_churn_model: %s = %.4f", result.metric_name, result.metric)
+    return result.scores
+
+
 def gmv_forecast_by_cluster(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Three-month GMV and order forecast per cluster."""
     t, p = _setup(spark, root, params)
