@@ -38,7 +38,7 @@ def plain_audit(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("entries", [7, 500_000])
+@pytest.mark.parametrize("entries", [7, 50_000])
 def test_audit_matches_the_plain_version(spark, monkeypatch, entries):
     monkeypatch.setattr(divergence, "ENTRIES_PER_RANGE", entries)
     rng = random.Random(6)

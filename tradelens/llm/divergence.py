@@ -28,7 +28,7 @@ from tradelens.llm.textbytes import text_blocks
 SCALE = 1_000_000_000
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
-ENTRIES_PER_RANGE = 500_000
+ENTRIES_PER_RANGE = 50_000
 _BLOCK_BYTES = 1 << 23
 
 
