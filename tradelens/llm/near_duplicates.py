@@ -273,11 +273,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, band
             continue
         joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).withColumnRenamed("component", "joined")
         alone = classes.select("class").join(component, "class", "left").select("class", F.coalesce("component", "class").alias("component"))
-        component = alone.join(joined, F.col("component") == F.col("node"), "left").select("class", F.coalesce("joined", "component").alias("component"))
+        merged = alone.join(joined, F.col("component") == F.col("node"), "left").select("class", F.coalesce("joined", "component").alias("component"))
+        component = stored(merged, "components")
 
     named_by = classes.join(component, "class", "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
     smallest = named_by.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    label = named_by.join(smallest, "component").select(F.col("class"), "component_id")
+    label = stored(named_by.join(smallest, "component").select("class", "component_id"), "labels")
     return sketches.join(label, "class", "left").select(
         "doc_id", "text_key", "n_shingles", "class", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
