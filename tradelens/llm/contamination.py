@@ -31,9 +31,9 @@ WINDOW = 32
 SEED = 8
 STEPS = 2 * WINDOW
 #: With so many samples, at least nine in ten items of 80 bytes or more are found at 13% edited bytes, near the limit.
-WALKS = 8
-SAMPLES = 4
-SAMPLED = 12
+WALKS = 16
+SAMPLES = 8
+SAMPLED = 14
 #: An edit changes at most so many of an item's strings of this length, so the others must be there.
 GRAM = 5
 BLOCK_CHARS = 1 << 18
