@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens import ReportParams
+from tradelens.sources.partitions import PartitionedTable
 from tradelens.streaming import streams
 from tradelens.streaming.sinks import KeyedTable, read_keyed_table
 
@@ -155,7 +156,7 @@ def test_overdue_pickups_appear_and_are_withdrawn(spark, work):
     assert set(overdue()) == {20, 30, 40}
 
 
-def test_keyed_table_survives_a_stop_while_partitions_are_replaced(spark, work):
+def test_keyed_table_survives_a_stop_while_partitions_are_replaced(spark, work, monkeypatch):
     table = KeyedTable(work, ["id"], F.col("id") % 2)
     rows = lambda *r: spark.createDataFrame(list(r), "id long, v string")
     table.merge_batch(rows((1, "a"), (2, "a"), (3, "a")), 0)
@@ -166,9 +167,9 @@ def test_keyed_table_survives_a_stop_while_partitions_are_replaced(spark, work):
     def stop(*_):
         raise Stopped
 
-    whole = table._write
-    table._write = lambda df, path, mode: stop() if mode == "dynamic" else whole(df, path, mode)
-    with pytest.raises(Stopped):
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        whole = PartitionedTable._write
+        patched.setattr(PartitionedTable, "_write", lambda self, df, name, mode: stop() if mode == "dynamic" else whole(self, df, name, mode))
         table.merge_batch(rows((1, "b")), 1)
     # The stop left a partition empty, as when its old files were removed and the new ones not yet in place.
     spark.createDataFrame([], "id long, v string").write.mode("overwrite").parquet(os.path.join(work, "table", "_part=1"))

@@ -1,7 +1,6 @@
 """Merging batches of order headers into a current orders table keyed by order id.
 
-The table is partitioned by the month of creation and published through a
-:class:`SnapshotTable`. As a batch mostly holds recent orders, a merge rewrites
+The table is partitioned by the month of creation. As a batch mostly holds recent orders, a merge rewrites
 only the few months that hold new or changed orders, and a batch that changes
 nothing publishes nothing.
 """
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.dates import is_valid_datetime_text, text_day
-from tradelens.sources.snapshots import SnapshotTable
+from tradelens.sources.partitions import PartitionedTable
 from tradelens.sources.tables import SCHEMAS
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["order_headers"].fields]
@@ -44,6 +43,10 @@ def _months(df: DataFrame) -> list[int]:
     return [r["year_month"] for r in df.select("year_month").distinct().collect()]
 
 
+def _orders_table(spark: SparkSession, root: str) -> PartitionedTable:
+    return PartitionedTable(spark, root, STORED_SCHEMA, ["year_month"], "create_datetime")
+
+
 def merge_order_headers(spark: SparkSession, batch: DataFrame, table_root: str, quarantine_root: str) -> MergeReport:
     """Insert new orders and overwrite changed ones; quarantine rows without a valid time.
 
@@ -67,8 +70,9 @@ def merge_order_headers(spark: SparkSession, batch: DataFrame, table_root: str,
         .withColumn("grass_date", text_day("create_datetime"))
         .withColumn("year_month", F.year("grass_date") * 100 + F.month("grass_date"))
     )
-    table = SnapshotTable(spark, table_root, ["year_month"])
-    current = table.read(STORED_SCHEMA)
+    table = _orders_table(spark, table_root)
+    table.finish()
+    current = table.read()
     # Only ids and months of the whole table are read; full rows only of months that hold orders of the batch.
     known = current.select("order_id", "year_month").join(accepted.select("order_id"), "order_id", "left_semi").cache()
     stored = current.where(F.col("year_month").isin(_months(known))).select(
@@ -84,12 +88,11 @@ def merge_order_headers(spark: SparkSession, batch: DataFrame, table_root: str,
     version, touched = table.version(), []
     if changed_orders:
         left = known.join(changed.select("order_id"), "order_id", "left_semi")
-        touched = _months(changed.select("year_month").union(left.select("year_month")))
+        months = changed.select("year_month").union(left.select("year_month")).distinct()
+        touched = _months(months)
         kept = current.where(F.col("year_month").isin(touched)).join(changed.select("order_id"), "order_id", "left_anti")
-        rows = kept.unionByName(changed).hint("rebalance", "year_month")  # few files per month, and large months split
-        version = table.publish(
-            rows, removed=[{"year_month": m} for m in touched], info={"changed_orders": changed_orders}
-        )
+        version = (version or 0) + 1
+        table.replace(kept.unionByName(changed), version, emptied=months)
     changed.unpersist()
     known.unpersist()
     return MergeReport(changed_orders, quarantined, len(touched), version)
@@ -97,4 +100,4 @@ def merge_order_headers(spark: SparkSession, batch: DataFrame, table_root: str,
 
 def read_orders_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current orders table: nine order columns and ``grass_date``."""
-    return SnapshotTable(spark, table_root, ["year_month"]).read(STORED_SCHEMA).select(*ORDER_COLUMNS, "grass_date")
+    return _orders_table(spark, table_root).read().select(*ORDER_COLUMNS, "grass_date")

@@ -9,22 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PARTITION = "_part"
-
+from tradelens.sources.partitions import PartitionedTable
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or no rows when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+PARTITION = "_part"
 
 
 class KeyedTable:
@@ -34,10 +25,7 @@ class KeyedTable:
     the touched partitions and the batch's rows and returns the new rows; by
     default a batch's row replaces the stored one of its key.
 
-    A batch is first merged into a staging table, then copied over the touched
-    partitions. If the job stops while partitions are being replaced, the
-    restarted stream replays the batch and copies the staged rows again, so no
-    row of another key is lost with a half-replaced partition.
+    A stream that was stopped while partitions were replaced replays its batch, and the table finishes the copy.
     """
 
     def __init__(
@@ -47,8 +35,7 @@ class KeyedTable:
         partition: Column,
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ):
-        root = path.rstrip("/")
-        self._table, self._staged, self._staged_batch = f"{root}/table", f"{root}/staged", f"{root}/staged_batch"
+        self.path = path
         self.keys = list(keys)
         self.partition = partition
         self.merge = merge or self._replace
@@ -58,26 +45,16 @@ class KeyedTable:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; merging the same batch again changes nothing."""
-        spark = batch.sparkSession
         schema = T.StructType([*batch.schema.fields, T.StructField(PARTITION, T.LongType())])
-        last = _read_or_empty(spark, self._staged_batch, T.StructType([T.StructField("id", T.LongType())])).first()
-        if last is None or last["id"] != batch_id:
-            self._stage(spark, batch, schema)
-            spark.range(batch_id, batch_id + 1, 1, 1).write.mode("overwrite").parquet(self._staged_batch)
-        self._write(_read_or_empty(spark, self._staged, schema), self._table, "dynamic")
-
-    def _stage(self, spark: SparkSession, batch: DataFrame, schema: T.StructType) -> None:
+        table = PartitionedTable(batch.sparkSession, self.path, schema, [PARTITION], self.keys[0])
+        table.finish()
+        if table.version() == batch_id:
+            return
         changes = batch.withColumn(PARTITION, self.partition.cast("long")).persist()
         touched = [r[0] for r in changes.select(PARTITION).distinct().collect()]
-        stored = _read_or_empty(spark, self._table, schema).where(F.col(PARTITION).isin(touched))
-        self._write(self.merge(stored, changes).select(*schema.names), self._staged, "static")
+        table.replace(self.merge(table.read().where(F.col(PARTITION).isin(touched)), changes), batch_id)
         changes.unpersist()
 
-    def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
-        rows.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(
-            PARTITION
-        ).parquet(path)
-
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """Current rows of a :class:`KeyedTable`."""
