@@ -18,21 +18,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.textbytes import TextBlock, constants, mix, text_blocks
+from tradelens.llm.textbytes import TextBlock, constants, mix, ranges, text_blocks
 
 WINDOW = 32
 #: Windows of documents are embedded only where so many bytes begin a window of some item unchanged.
-SEED = 8
+#: Items under ``FEW_WINDOWS`` bytes have few windows, so fewer bytes of theirs are asked for.
+SEED, SHORT_SEED = 8, 6
+FEW_WINDOWS = 112
 STEPS = 2 * WINDOW
-#: With so many samples, at least nine in ten items of 80 bytes or more are found at 13% edited bytes, near the limit.
-WALKS = 16
-SAMPLES = 8
+#: With so many samples, 96% of made-up items of 95 bytes are found at 15% edited bytes, and more of longer ones.
+WALKS = 12
+SAMPLES = 6
 SAMPLED = 14
 #: An edit changes at most so many of an item's strings of this length, so the others must be there.
 GRAM = 5
@@ -55,11 +58,15 @@ def _keys(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
     last = at + WINDOW - 1
     for walk in range(WALKS):
         keys, here = np.zeros((SAMPLES, len(at)), np.uint64), at.copy()
-        for step in range(STEPS):
-            symbol = data[here]
-            for sample in np.flatnonzero((_STEPS[walk] == step).any(1)):
-                keys[sample] = keys[sample] * np.uint64(257) + symbol
-            here = np.minimum(here + _MOVES[walk, step][symbol], last)
+        for step in range(int(_STEPS[walk].max()) + 1):
+            symbol = data.take(here)
+            sampled = np.flatnonzero((_STEPS[walk] == step).any(1))
+            wide = symbol.astype(np.uint64) if len(sampled) else symbol
+            for sample in sampled:
+                keys[sample] *= np.uint64(257)
+                keys[sample] += wide
+            here += _MOVES[walk, step].take(symbol)
+            np.minimum(here, last, out=here)
         for sample in range(SAMPLES):
             yield mix(keys[sample] * np.uint64(WALKS * SAMPLES) + np.uint64(walk * SAMPLES + sample))
 
@@ -77,9 +84,10 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - SLOT_BITS)
 
 
-def _seeds(block: TextBlock, at: np.ndarray) -> np.ndarray:
-    """Hash of the first bytes of each window."""
-    return block.hashes(block.prefix(), at, at + SEED)
+def _seeds(block: TextBlock, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Filter places of the first bytes of each window, as many as long and as short items ask for."""
+    prefix = block.prefix()
+    return tuple(_slots(block.hashes(prefix, at, at + size)).view(np.int64) for size in (SEED, SHORT_SEED))
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -136,8 +144,7 @@ def _spans(found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, i
 class PassageIndex:
     """Keys of all windows of a block of benchmark items."""
 
-    ids: list[int]
-    items: list[bytes]
+    items: tuple[bytes, ...]
     max_edits: float
 
     def __post_init__(self) -> None:
@@ -149,13 +156,16 @@ class PassageIndex:
                 self.short.setdefault(len(text), {}).setdefault(text, []).append(place)
         keys = np.concatenate(list(_keys(block.data, at)))
         order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
+        self.keys, first = np.unique(keys[order], return_index=True)
+        self.first = np.append(first, len(keys))
         self.item = np.tile(item.astype(np.int32), WALKS * SAMPLES)[order]
         self.offset = np.tile((at - block.bounds[item]).astype(np.int32), WALKS * SAMPLES)[order]
         self.maybe = np.zeros(1 << SLOT_BITS, bool)
         self.maybe[_slots(self.keys)] = True
         self.seeds = np.zeros(1 << SLOT_BITS, bool)
-        self.seeds[_slots(_seeds(block, at))] = True
+        long, short = _seeds(block, at)
+        few = np.diff(block.bounds)[item] < FEW_WINDOWS
+        self.seeds[long[~few]] = self.seeds[short[few]] = True
         starts, sizes = block.bounds[:-1], np.diff(block.bounds)
         self.seeds[_slots(block.hashes(block.prefix(), starts, starts + sizes))[sizes < WINDOW]] = True
         self.grams = np.zeros((len(self.items), 1 << 16), bool)
@@ -177,15 +187,16 @@ class PassageIndex:
         """(row, place of the item, edits) for each item that a text holds with few enough edits."""
         for block in text_blocks(column):
             at, text = _windows(block)
-            seeded = self.seeds[_slots(_seeds(block, at))]
+            long, short = _seeds(block, at)
+            seeded = self.seeds.take(long) | self.seeds.take(short)
             at, text = at[seeded], text[seeded]
             found = set()
             for keys in _keys(block.data, at):
-                hit = np.flatnonzero(self.maybe[_slots(keys)])
-                low = np.searchsorted(self.keys, keys[hit], "left")
-                n = np.searchsorted(self.keys, keys[hit], "right") - low
-                window = np.repeat(hit, n)
-                entry = np.repeat(low - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum()) if len(hit) else low
+                hit = np.flatnonzero(self.maybe.take(_slots(keys).view(np.int64)))
+                place = np.searchsorted(self.keys, keys[hit])
+                same = self.keys.take(place, mode="clip") == keys[hit] if len(self.keys) else np.zeros(0, bool)
+                hit, low, high = hit[same], self.first[place[same]], self.first[place[same] + 1]
+                window, entry = np.repeat(hit, high - low), ranges(low, high - low)
                 begin = at[window] - self.offset[entry]
                 found.update(zip(text[window].tolist(), self.item[entry].tolist(), (begin // WINDOW).tolist()))
             grams = _grams(block.data)
@@ -209,8 +220,14 @@ class PassageIndex:
                 yield block.first + row, item, edits
 
 
-def passage_indexes(benchmark: DataFrame, max_edits: float = 0.15) -> Iterator[PassageIndex]:
-    """Indexes over all items (item_id, text) in blocks of about ``BLOCK_CHARS`` bytes; items without a letter or digit are left out."""
+@lru_cache(maxsize=1)
+def _index(items: tuple[bytes, ...], max_edits: float) -> PassageIndex:
+    """The index of a block of items, built once in each Python worker, as it is much larger than the items."""
+    return PassageIndex(items, max_edits)
+
+
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, ...], tuple[bytes, ...]]]:
+    """Ids and folded texts of all items (item_id, text) in blocks of about ``BLOCK_CHARS`` bytes; items without a letter or digit are left out."""
     ids, items, size = [], [], 0
     for row in benchmark.select("item_id", F.trim(folded(F.col("text"))).alias("text")).toLocalIterator():
         text = row.text.encode()
@@ -219,10 +236,10 @@ def passage_indexes(benchmark: DataFrame, max_edits: float = 0.15) -> Iterator[P
             items.append(text)
             size += len(text)
         if size >= BLOCK_CHARS:
-            yield PassageIndex(ids, items, max_edits)
+            yield tuple(ids), tuple(items)
             ids, items, size = [], [], 0
     if items:
-        yield PassageIndex(ids, items, max_edits)
+        yield tuple(ids), tuple(items)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.15) -> DataFrame:
@@ -236,37 +253,37 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float =
     schema = "doc_id long, item_id long, n_edits long, n_chars long"
     texts = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text"))
 
-    def searching(index: PassageIndex):
+    def searching(ids: tuple[int, ...], items: tuple[bytes, ...]):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(index.search(batch.column("text")))
+                found = list(_index(items, max_edits).search(batch.column("text")))
                 rows = pa.array([row for row, _, _ in found], pa.int64())
-                columns = [[index.ids[i] for _, i, _ in found], [edits for *_, edits in found], [len(index.items[i]) for _, i, _ in found]]
+                columns = [[ids[i] for _, i, _ in found], [edits for *_, edits in found], [len(items[i]) for _, i, _ in found]]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), *[pa.array(c, pa.int64()) for c in columns]], ["doc_id", "item_id", "n_edits", "n_chars"])
 
         return search
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in passage_indexes(benchmark, max_edits):
-        found = found.union(texts.mapInArrow(searching(index), schema))
+    for ids, items in benchmark_blocks(benchmark):
+        found = found.union(texts.mapInArrow(searching(ids, items), schema))
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.15) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, all columns kept; see :func:`benchmark_passages`."""
 
-    def cleaning(index: PassageIndex):
+    def cleaning(items: tuple[bytes, ...]):
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 good = np.ones(len(batch), bool)
-                good[[row for row, _, _ in index.search(batch.column("text"))]] = False
+                good[[row for row, _, _ in _index(items, max_edits).search(batch.column("text"))]] = False
                 yield batch.filter(pa.array(good))
 
         return clean
 
     rows = docs.select(F.struct("*").alias("row"), folded(F.col("text")).alias("text"))
-    for index in passage_indexes(benchmark, max_edits):
-        rows = rows.mapInArrow(cleaning(index), rows.schema)
+    for _, items in benchmark_blocks(benchmark):
+        rows = rows.mapInArrow(cleaning(items), rows.schema)
     return rows.select("row.*")
 
 
