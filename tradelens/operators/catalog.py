@@ -104,11 +104,11 @@ def promotion_snapshot_diff(fsv_promotions: DataFrame) -> DataFrame:
 
 
 def promotion_usage_monthly(order_headers: DataFrame, fsv_promotions: DataFrame, params: ReportParams) -> DataFrame:
-    """Monthly orders and GMV per free-shipping promotion, with its platform funding."""
+    """Monthly orders and GMV per free-shipping promotion, with its platform funding; order ids are unique."""
     orders = orders_in_window(order_headers, params).where(F.col("fsv_promotion_id").isNotNull())
     counted = is_counted_order("is_bi_excluded")
     monthly = orders.groupBy(*year_month("grass_date"), "fsv_promotion_id").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         as_double(F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0)))).alias("gmv"),
     )
     keys = (

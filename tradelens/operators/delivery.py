@@ -70,15 +70,15 @@ def carrier_mix_monthly(order_headers: DataFrame, params: ReportParams) -> DataF
 
     Orders are first aggregated per raw spelling (each order has one row and
     one carrier), so the Python normalisation runs once per month and
-    spelling, not once per order.
+    spelling, not once per order. Order ids are unique, so plain counts do.
     """
     orders = orders_in_window(order_headers, params)
     excluded = F.coalesce(strip_spaces("shipping_carrier").isin(*params.excluded_carriers), F.lit(False))
     counted = is_counted_order("is_bi_excluded")
     per_spelling = orders.groupBy(*year_month("grass_date"), "shipping_carrier").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.sum(F.when(counted, F.col("gmv_usd")).otherwise(F.lit(0))).alias("gmv"),
-        F.count_distinct(F.when(excluded, F.col("order_id"))).alias("report_excluded"),
+        F.count_if(excluded).alias("report_excluded"),
     )
     keyed = per_spelling.withColumn("carrier_key", channel_key(F.col("shipping_carrier")))
     return keyed.groupBy("year", "month", "carrier_key").agg(
