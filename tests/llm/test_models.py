@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tradelens.llm import contamination, language_model
-from tradelens.llm.licenses import scan_licenses
+from tradelens.llm.licenses import full_texts, scan_licenses
 from tradelens.llm.mixing import cycled_weights, mix_by_weight, serve_sources, source_targets
 from tradelens.llm.quality import fit_quality, keep_good_quality, score_quality
 
@@ -131,3 +131,24 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
         "lib/b/e.py": ("GPL-3.0", "lib"),
         None: (None, None),
     }
+
+
+def test_whole_license_files_and_wrapped_notices(spark):
+    # The owners' names are made up for the test.
+    owner = "Copyright (c) 2020, Example Authors and Friends.\nAll rights reserved.\n\n"
+    texts = {name: owner + text for name, (text,) in full_texts().items()}
+    # Another common wording of the same licence.
+    texts["BSD-3-Clause"] = texts["BSD-3-Clause"].replace("BSD 3-Clause License\n", "").replace("the copyright holder nor", "the Example Institute nor").replace("COPYRIGHT HOLDER OR", "EXAMPLE INSTITUTE OR")
+    files = [row for name, text in texts.items() for row in ((f"{name}/LICENSE.txt", text), (f"{name}/src/a.py", "x = 1"))]
+    files += [
+        ("h/a.c", "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version. */"),
+        ("h/b.c", "// Copyright Example. All rights reserved.\n// Use of this source code is governed by a BSD-style license\n"),
+        ("h/c.c", "// Copyright Example.\n// All rights reserved.\n"),
+        ("h/c.c", "// Copyright Example.\n// All rights reserved.\n"),
+        ("h/LICENSE", ""),
+        ("h/COPYING", None),
+    ]
+    got = sorted((r.path, r.license) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect())
+    want = [(path, path.split("/")[0]) for path, _ in files if path[:2] != "h/"]
+    assert got == sorted(want + [("h/a.c", "GPL-3.0"), ("h/b.c", "BSD-3-Clause"), ("h/c.c", "proprietary"), ("h/c.c", "proprietary")] + [("h/LICENSE", None), ("h/COPYING", None)], key=lambda r: (r[0], r[1] or ""))
+    assert scan_licenses(spark.createDataFrame([], "path string, text string, license int")).collect() == []

@@ -1,15 +1,17 @@
 """Licences of files: notices compared with templates, then inheritance along the folder tree.
 
-Notices are the surroundings of licence words anywhere in a text. They are
-compared with the wording of known licences by the cosine of sparse TF-IDF
-vectors over the templates' terms. A file without a notice takes the licence
-of the nearest folder above it that holds a licence file. Everything runs as
+Licence files are compared whole with the full texts of known licences, and
+the surroundings of licence words anywhere in a text with the usual notices,
+both by the cosine of sparse TF-IDF vectors over the templates' terms. A file
+without a notice takes the licence of the nearest folder above it that holds a
+licence file. Everything runs as
 DataFrame expressions and joins; texts are read once and never shuffled.
 """
 
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy under the MIT license"],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "Distributed under the BSD 3-Clause License"],
-    "GPL-2.0": ["Licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["Licensed under the GNU General Public License, version 3"],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or"],
+    "GPL-3.0": ["Licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or"],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"],
@@ -30,11 +32,21 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
     "proprietary": ["All rights reserved"],
 }
+#: Stands in many licences too, so it counts only where no other licence is named.
+WEAKEST = "proprietary"
+TEXTS = Path(__file__).with_name("license_texts")
 WORDS = "(?i:licen[cs]e|rights reserved|hereby granted)"
 NOTICE = f"[^\\n]{{0,100}}{WORDS}[^\\n]{{0,100}}"
+#: Notices are often wrapped, with the version on the next line.
+WRAPPED = f"{NOTICE}\\n[^\\n]{{1,100}}"
 LICENSE_FILE = "(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
+def full_texts() -> dict[str, list[str]]:
+    """The whole texts of common licences by name."""
+    return {path.stem: [path.read_text()] for path in sorted(TEXTS.glob("*.txt"))}
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+|[0-9]+(?:[.][0-9]+)*"), F.lit(0))
 
@@ -67,25 +79,38 @@ def match_notices(notices: DataFrame, templates: dict[str, list[str]], least: fl
     return best.groupBy("notice").agg(F.max(F.struct("similarity", "license")).alias("best")).select("notice", "best.license", "best.similarity")
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, texts: dict[str, list[str]] | None = None, least: float = 0.8, least_whole: float = 0.9) -> DataFrame:
     """One row per row of ``files`` (path, text): path, license, similarity and inherited_from.
 
-    The notice most like a template decides; ties go to the later name. A file
-    without one inherits from the licence file in the nearest folder at or
-    above its own, named in ``inherited_from`` (empty at the top). Where a
-    folder has several licence files, the most similar counts. ``license`` is
-    null if nothing applies. A null text has no notice, and a row without a
+    A licence file that is as a whole like one of ``texts`` (by default
+    :func:`full_texts`) has that licence. Otherwise the notice most like a
+    template decides, and "all rights reserved" counts only without another;
+    ties go to the later name. A file without any of these inherits from the
+    licence file in the nearest folder at or above its own, named in
+    ``inherited_from`` (empty at the top). Where a folder has several licence
+    files, whole texts count before notices, then the most similar. ``license``
+    is null if nothing applies. A null text has no notice, and a row without a
     path inherits nothing.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    notices = F.when(text.rlike(WORDS), F.regexp_extract_all(text, F.lit(NOTICE), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    cut = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    none = F.array().cast("array<string>")
+    notices = F.when(text.rlike(WORDS), F.array_distinct(F.concat(cut(NOTICE), cut(WRAPPED)))).otherwise(none)
+    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array(text)).otherwise(none)
     folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).when(F.col("path").isNotNull(), "")
-    read = stored(files.select("path", folder.alias("folder"), F.array_distinct(notices).alias("notices")), "notices")
-
-    known = match_notices(read.select(F.explode("notices").alias("notice")), templates, least)
-    found = read.where(F.size("notices") > 0).select("path", "notices", F.explode("notices").alias("notice")).join(known, "notice")
-    own = found.groupBy("path", "notices").agg(F.max(F.struct("similarity", "license")).alias("own"))
-    own = stored(own.select(F.col("path").alias("own_path"), F.col("notices").alias("own_notices"), "own"), "own-licenses")
+    read = files.select("path", folder.alias("folder"), notices.alias("notices"), whole.alias("whole"))
+    # Rows of one path are told apart by what they say.
+    said = F.when(F.size("notices") + F.size("whole") > 0, F.xxhash64("notices", "whole"))
+    read = stored(read.withColumn("said", said), "notices")
+
+    own = []
+    for column, known, similar in (("notices", templates, least), ("whole", full_texts() if texts is None else texts, least_whole)):
+        pieces = read.select("path", "said", F.explode(column).alias("notice"))
+        rank = F.lit(2) if column == "whole" else F.when(F.col("license") == WEAKEST, 0).otherwise(1)
+        found = pieces.join(match_notices(pieces.select("notice"), known, similar), "notice")
+        own.append(found.select("path", "said", F.struct(rank.alias("rank"), "similarity", "license").alias("own")))
+    own = own[0].union(own[1]).groupBy("path", "said").agg(F.max("own").alias("own"))
+    own = stored(own.select(F.col("path").alias("own_path"), F.col("said").alias("own_said"), "own"), "own-licenses")
 
     is_license = own.where(F.col("own_path").rlike(LICENSE_FILE))
     holders = is_license.select(F.regexp_replace("own_path", "/?[^/]*$", "").alias("holder"), "own").groupBy("holder").agg(F.max("own").alias("given"))
@@ -95,9 +120,9 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     inherited = folders.select("folder", F.explode(F.array_distinct(above)).alias("holder")).join(holders, "holder")
     nearest = inherited.groupBy("folder").agg(F.max(F.struct(F.length("holder").alias("depth"), "holder", "given")).alias("near"))
 
-    same = F.col("path").eqNullSafe(F.col("own_path")) & (F.col("notices") == F.col("own_notices"))
-    with_own = read.where(F.size("notices") > 0).join(own, same, "left").select("path", "folder", "own")
-    without = read.where(F.size("notices") == 0).select("path", "folder", F.lit(None).cast(own.schema["own"].dataType).alias("own"))
+    same = F.col("path").eqNullSafe(F.col("own_path")) & (F.col("said") == F.col("own_said"))
+    with_own = read.where("said is not null").join(own, same, "left").select("path", "folder", "own")
+    without = read.where("said is null").select("path", "folder", F.lit(None).cast(own.schema["own"].dataType).alias("own"))
     license_of = F.coalesce("own", "near.given")
     return with_own.union(without).join(nearest, "folder", "left").select(
         "path",
