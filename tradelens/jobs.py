@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.config import ReportParams, standard_params
 from tradelens.operators import (
+    accruals,
     ads,
     approx,
     baskets,
     buyers,
     catalog,
     category_repair,
+    cube,
     delivery,
     dimensions,
     finance,
@@ -34,7 +36,7 @@ from tradelens.operators import (
     sellers,
     timeseries,
 )
-from tradelens.plans import nightly, refresh, reports
+from tradelens.plans import nightly, refresh, reports, restatement
 from tradelens.plans.workspace import run_folder
 from tradelens.sources import ingest, upsert
 from tradelens.sources.tables import Tables
@@ -565,6 +567,33 @@ def gmv_growth_drivers(spark: SparkSession, root: str, params: ReportParams | No
     return growth.gmv_growth_drivers(t.order_headers, p)
 
 
+def growth_cube(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Monthly orders, buyers, GMV and contribution by category, seller type and free shipping, with subtotals."""
+    t, p = _setup(spark, root, params)
+    amounts = ledger.order_line_amounts(t.order_lines, p)
+    orders = ledger.order_profit_ledger(
+        t.order_headers, amounts, logistics.subsidised_shipments(t, p), p, keep=("fsv_promotion_id", "is_bi_excluded")
+    )
+    return cube.growth_cube(orders, t.order_lines, t.shop_days, t.category_clusters, t.fsv_promotions)
+
+
+def report_restatement(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """What the newest category and promotion loads changed in the cluster report."""
+    t, p = _setup(spark, root, params)
+    return restatement.report_restatement(t, p)
+
+
+def shipping_cost_accruals(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Estimated shipping cost not billed yet; the orders behind it are written to a logged place."""
+    t, p = _setup(spark, root, params)
+    folder = run_folder(spark, "shipping_cost_accruals")
+    accruals.orders_owed_shipping(t, p).write.parquet(f"{folder}/orders")
+    owed = spark.read.parquet(f"{folder}/orders")
+    owed.where("net_cost is null").drop("net_cost").write.parquet(f"{folder}/unbilled_orders.parquet")
+    LOG.info("shipping_cost_accruals: unbilled orders are in %s/unbilled_orders.parquet", folder)
+    return accruals.shipping_cost_accruals(owed)
+
+
 # Items --------------------------------------------------------------------
 
 def items_bought_together(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ def _category_key(c: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def _known_categories(stored: DataFrame, category_clusters: DataFrame) -> DataFrame:
+def known_categories(stored: DataFrame, category_clusters: DataFrame) -> DataFrame:
     """``stored`` (a ``level1_category`` column) with ``is_exact`` and the current ``category`` it means.
 
     A category of the newest mapping load stands for itself. Any other spelling
@@ -43,7 +43,7 @@ def item_category_repair(order_lines: DataFrame, category_clusters: DataFrame) -
     """
     counted = order_lines.groupBy("item_id", "level1_category").agg(F.count(F.lit(1)).alias("lines"))
     votes = (
-        _known_categories(counted, category_clusters)
+        known_categories(counted, category_clusters)
         .groupBy("item_id", "category")
         .agg(F.sum("lines").alias("lines"), F.sum(F.when(~F.col("is_exact"), F.col("lines")).otherwise(0)).alias("inexact"))
     )

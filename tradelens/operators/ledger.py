@@ -47,7 +47,7 @@ def order_line_amounts(order_lines: DataFrame, params: ReportParams) -> DataFram
 
 
 def order_profit_ledger(
-    order_headers: DataFrame, line_amounts: DataFrame, shipments: DataFrame, params: ReportParams
+    order_headers: DataFrame, line_amounts: DataFrame, shipments: DataFrame, params: ReportParams, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per order of the window, any status: GMV, fees, subsidies, shipping and contribution.
 
@@ -55,7 +55,8 @@ def order_profit_ledger(
     ``logistics.subsidised_shipments``. Both are reduced to one row per order
     before they meet the orders, so an order's GMV counts once however many
     lines and shipments it has. Missing amounts count as 0. ``created`` is kept
-    for readers who need the order of a buyer's purchases within a day.
+    for readers who need the order of a buyer's purchases within a day, and so
+    are the header columns named in ``keep``.
     """
     shipping = (
         shipments.where(F.col("is_pick_up") == 1)
@@ -69,6 +70,7 @@ def order_profit_ledger(
         "grass_date",
         F.col("create_datetime").alias("created"),
         as_double(F.when(is_counted_order("is_bi_excluded"), zero_if_null("gmv_usd")).otherwise(F.lit(0))).alias("gmv"),
+        *keep,
     )
     joined = orders.join(line_amounts, "order_id", "left").join(shipping, "order_id", "left")
     amounts = joined.select(

@@ -79,7 +79,7 @@ def order_shipping_cost(shipping_costs: DataFrame, measures: tuple[str, ...] = C
     return shipping_costs.groupBy("orderid").agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def _promoted_orders(tables, params: ReportParams, start, end, in_period: F.Column | None = None) -> DataFrame:
+def promoted_orders(tables, params: ReportParams, start, end, in_period: F.Column | None = None) -> DataFrame:
     """Orders of [start, end] with a platform-funded promotion and a subsidised carrier.
 
     ``in_period`` narrows the days further, e.g. to several disjoint periods
@@ -93,7 +93,7 @@ def _promoted_orders(tables, params: ReportParams, start, end, in_period: F.Colu
     if in_period is not None:
         orders = orders.where(in_period)
     orders = orders.where(carrier_is_subsidised("shipping_carrier", params.excluded_carriers)).select(
-        "order_id", "shop_id", "grass_date", "fsv_promotion_id", "order_be_status"
+        "order_id", "shop_id", "grass_date", "fsv_promotion_id", "order_be_status", "shipping_carrier"
     )
     keys = (
         eligible_fsv_promotions(tables.fsv_promotions)
@@ -112,7 +112,7 @@ def shipments_current_period(tables, params: ReportParams) -> DataFrame:
     rows are distinct without a further shuffle.
     """
     p = params.resolved()
-    orders = _promoted_orders(tables, p, p.current_cost_start, p.window_end)
+    orders = promoted_orders(tables, p, p.current_cost_start, p.window_end)
     cost = order_shipping_cost(tables.shipping_costs, ("scheduled_net_cpo",))
     return orders.join(cost, orders["order_id"] == cost["orderid"], "inner").select(
         F.col("shop_id").alias("shopid"), "grass_date", "order_id", "is_pick_up", "scheduled_net_cpo"
@@ -122,7 +122,7 @@ def shipments_current_period(tables, params: ReportParams) -> DataFrame:
 def shipments_legacy_period(tables, params: ReportParams) -> DataFrame:
     """Subsidised orders of the legacy period, one row per distinct legacy cost."""
     p = params.resolved()
-    orders = _promoted_orders(tables, p, p.legacy_cost_start, p.legacy_cost_end)
+    orders = promoted_orders(tables, p, p.legacy_cost_start, p.legacy_cost_end)
     cost = tables.shipping_costs_2020.select("orderid", "scheduled_net_cpo")
     return (
         orders.join(cost, orders["order_id"] == cost["orderid"], "inner")
@@ -155,7 +155,7 @@ def subsidised_shipments(tables, params: ReportParams) -> DataFrame:
         ).distinct()
     in_current = day_between("grass_date", p.current_cost_start, p.window_end)
     in_legacy = day_between("grass_date", p.legacy_cost_start, p.legacy_cost_end)
-    orders = _promoted_orders(
+    orders = promoted_orders(
         tables, p, min(p.legacy_cost_start, p.current_cost_start), max(p.legacy_cost_end, p.window_end),
         in_period=in_current | in_legacy,
     ).withColumn("_current", in_current)
