@@ -2,8 +2,9 @@
 
 Everything runs as DataFrame expressions. Two models of neighbouring
 characters are counted, one from random strings (those that the patterns found
-and digests in Base64) and one from ordinary identifiers. A long string that mixes letters and digits is a secret
-of kind ``random`` when the first model explains it clearly better.
+and digests in Base64) and one from ordinary words and identifiers. A long
+string with letters in it is a secret of kind ``random`` when the first model
+explains it clearly better.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ ASSIGN = "((?i:password|passwd|secret|token|api_?key))[\"']? *[:=] *[\"']?([A-Za
 #: Name, pattern, the group whose length counts, and its smallest length.
 KINDS = (("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24), ("random", "[A-Za-z0-9+/_-]{16,}", 0, 16))
 BASE_KINDS = 3
-ORDINARY = "[A-Za-z_-]{4,}"
+ORDINARY = "[A-Za-z0-9/_-]{4,}"
 #: Characters that the models tell apart; all others count as one.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 SIDE = len(ALPHABET) + 1
@@ -92,7 +93,7 @@ def find_secrets(docs: DataFrame, sample_docs: int = 1000, least_ratio: float =
         docs.select(
             "doc_id",
             F.concat(*[_spans(text, kind) for kind in range(BASE_KINDS)]).alias("base"),
-            F.filter(_spans(text, BASE_KINDS), lambda s: s["string"].rlike("[0-9]") & s["string"].rlike("[A-Za-z]")).alias("long"),
+            F.filter(_spans(text, BASE_KINDS), lambda s: s["string"].rlike("[A-Za-z]")).alias("long"),
         ),
         "secrets",
     )
@@ -101,7 +102,11 @@ def find_secrets(docs: DataFrame, sample_docs: int = 1000, least_ratio: float =
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
     numbered = some.select(F.explode(F.sequence(F.lit(1), F.lit(16))).alias("n"), F.coalesce("text", F.lit("")).alias("text"))
     random = random.union(numbered.select(F.base64(F.unhex(F.sha2(F.concat_ws(" ", "n", "text"), 256)))))
-    ordinary = some.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("string"))
+    found = "|".join(pattern for _, pattern, *_ in KINDS[:BASE_KINDS])
+    plain = F.regexp_replace("text", found, " ")
+    ordinary = some.select(F.explode(F.regexp_extract_all(plain, F.lit(ORDINARY), F.lit(0))).alias("string"))
+    # Long strings teach what is ordinary only if they look like words and separators, as others may be keys.
+    ordinary = ordinary.where("string rlike '[A-Za-z]' and (length(string) < 16 or string rlike '^[a-z/_-]+$')")
     ratios = F.from_json(F.lit(json.dumps(character_ratios(random, ordinary))), "array<double>")
 
     def is_random(span: Column) -> Column:
