@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens import ReportParams
+from tradelens.sources.ingest import ingest_order_lines
 from tradelens.sources.partitions import PartitionedTable
+from tradelens.sources.tables import SCHEMAS
 from tradelens.streaming import streams
 from tradelens.streaming.sinks import KeyedTable, read_keyed_table
 
@@ -128,6 +130,26 @@ def test_events_years_late_are_kept_in_any_batches(spark, work):
     assert found == [[1, 2, 3]] * 2
 
 
+def test_tables_by_day_get_few_files(spark, work):
+    src, days = os.path.join(work, "in"), [dt.datetime(2021, 5, 1 + i) for i in range(4)]
+    os.makedirs(src)
+    _land(src, "a.parquet", [(i, i, 0, 1, days[i % 4]) for i in range(400)], EVENT_TYPES)
+    paths = streams.StreamPaths(src, os.path.join(work, "out"), os.path.join(work, "ck"))
+    streams.logistics_dedup_stream(spark, paths)
+    assert streams.read_clean_logistics_events(spark, paths.output).count() == 400
+    lines = os.path.join(work, "lines")
+    row = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["order_lines"].fields])
+    made = spark.range(0, 400, 1, 8).select("id", row.alias("r")).select("id", "r.*").withColumns(
+        {"order_id": F.col("id"), "shop_id": F.col("id"), "create_datetime": F.concat(F.lit("2021-05-0"), F.col("id") % 4 + 1, F.lit(" 08:00:00"))}
+    )
+    made.drop("id").write.parquet(lines)
+    clean = os.path.join(work, "clean")
+    assert ingest_order_lines(spark, lines, clean, os.path.join(work, "bad"), os.path.join(work, "ck2")).clean_rows == 400
+    for table in (paths.output, clean):
+        files = spark.read.parquet(table).select(F.input_file_name()).distinct().count()
+        assert 4 <= files <= 4 * streams.WRITERS_PER_DAY
+
+
 def test_overdue_pickups_appear_and_are_withdrawn(spark, work):
     src = os.path.join(work, "in")
     os.makedirs(src)

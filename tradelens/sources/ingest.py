@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tradelens.functions.dates import is_valid_datetime_text, text_day
 from tradelens.sources.tables import SCHEMAS
-from tradelens.streaming.streams import read_table_stream
+from tradelens.streaming.streams import gathered_by_day, read_table_stream
 
 
 class SchemaMismatchError(ValueError):
@@ -78,7 +78,7 @@ def ingest_order_lines(
     clean = lines.where(F.col("reason").isNull()).select(*columns, text_day("create_datetime").alias("grass_date"))
     rejected = lines.where(F.col("reason").isNotNull()).select(*columns, "reason")
     clean_query = (
-        clean.writeStream.format("parquet")
+        gathered_by_day(clean, "grass_date", "order_id").writeStream.format("parquet")
         .option("path", clean_path)
         .option("checkpointLocation", f"{checkpoint_root}/clean")
         .partitionBy("grass_date")

@@ -35,6 +35,8 @@ from tradelens.streaming.sinks import PARTITION, KeyedTable, read_keyed_table
 
 # Orders per partition of tables keyed by order id; new orders touch the last partitions only.
 ORDERS_PER_PARTITION = 5_000_000
+# Tasks, and so files, that share a day of one micro-batch; a batch of a single day still has several writers.
+WRITERS_PER_DAY = 2
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,11 @@ def read_table_stream(spark: SparkSession, table: str, source: str, max_files_pe
     return reader.parquet(source)
 
 
+def gathered_by_day(rows: DataFrame, day: str, key: str) -> DataFrame:
+    """``rows`` dealt out by day, so that a micro-batch writes a few files per day and not one per task and day."""
+    return rows.repartition(day, F.pmod(F.xxhash64(key), F.lit(WRITERS_PER_DAY)))
+
+
 def _order_range() -> Column:
     return F.floor(F.col("orderid") / F.lit(ORDERS_PER_PARTITION))
 
@@ -87,7 +94,7 @@ def logistics_dedup_stream(
         "log_id", "orderid", "old_status", "new_status", "ctime", F.to_date("ctime").alias("event_day")
     )
     writer = (
-        clean.writeStream.format("parquet")
+        gathered_by_day(clean, "event_day", "log_id").writeStream.format("parquet")
         .option("path", paths.output)
         .option("checkpointLocation", paths.checkpoint)
         .partitionBy("event_day")
