@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.test_golden import AS_OF, tables
 from tradelens import ReportParams, jobs
-from tradelens.operators import accruals
+from tradelens.operators import accruals, cube
 from tradelens.plans.restatement import report_restatement, without_newest_load
 from tradelens.sources.tables import SCHEMAS
 
@@ -40,6 +40,23 @@ def test_cube_parts_add_up(spark, data_dir, folder):
     assert (sum(m[2] for m in months), sum(m[3] for m in months)) == pytest.approx(tuple(kpis), abs=1e-2)
 
 
+def test_subtotals_count_a_buyer_once_without_remembering_buyers(spark):
+    rows = [(2021, 3, 7, "A", "CB", "none", 1), (2021, 3, 7, "A", "other", "none", 2), (2021, 3, 7, "B", "other", "FSS", 0),
+            (2021, 3, 8, "A", "other", "none", 1), (2021, 3, None, "B", "CB", "FSS", 1)]
+    amounts = {"gmv": F.lit(D("1.5")), "contribution": F.lit(D("0.5"))}
+    parts = spark.createDataFrame(rows, ["year", "month", "buyer_id", *cube.DIMENSIONS, "orders"]).withColumns(amounts)
+    result = cube._with_subtotals(parts)
+    got = {tuple(r)[2:5]: tuple(r)[5:] for r in result.collect()}
+    assert got[None, None, None] == (5, 2, 7.5, 2.5) and got["A", None, None] == (4, 2, 4.5, 1.5)
+    assert got["A", "other", None] == (3, 2, 3.0, 1.0) and got["B", None, "FSS"] == (1, 1, 3.0, 1.0)
+    assert got["B", "CB", "FSS"] == (1, 0, 1.5, 0.5) and got[None, "other", None] == (3, 2, 4.5, 1.5)
+
+
+def test_cube_does_not_group_orders_by_buyer_and_subtotal(spark, data_dir):
+    plan = jobs.growth_cube(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_accruals_follow_the_bills(spark, tables):
     found = lambda t: [tuple(r)[3:] for r in accruals.shipping_cost_accruals(accruals.orders_owed_shipping(t, PARAMS)).collect()]
     billed = accruals.orders_owed_shipping(tables, PARAMS).where("net_cost is not null").collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.dates import year_month
@@ -57,10 +57,41 @@ def growth_cube(
             *[F.col(c).cast("decimal(28,4)").alias(c) for c in ("gmv", "contribution")],
         )
     )
+    parts = orders.groupBy("year", "month", "buyer_id", *DIMENSIONS).agg(
+        F.count_if("_counted").alias("orders"), F.sum("gmv").alias("gmv"), F.sum("contribution").alias("contribution")
+    )
+    return _with_subtotals(parts)
+
+
+def _with_subtotals(parts: DataFrame) -> DataFrame:
+    """Sums and distinct buyers of all combinations and subtotals, from one row per month, buyer and combination.
+
+    A buyer's few combinations of a month meet in one row, which tells the
+    subtotals that the buyer belongs to. Each then counts the buyer once, so
+    no task has to remember the buyers of its subtotals.
+    """
     kept = [some for n in range(len(DIMENSIONS) + 1) for some in combinations(DIMENSIONS, n)]
-    return orders.groupingSets([["year", "month", *some] for some in kept], "year", "month", *DIMENSIONS).agg(
-        F.count_if("_counted").alias("orders"),
-        F.count_distinct("buyer_id").alias("buyers"),
-        as_double(F.sum("gmv")).alias("gmv"),
-        as_double(F.sum("contribution")).alias("contribution"),
+
+    def subtotals(part: Column) -> Column:
+        whole = F.lit(None).cast("string")
+        return F.array(*[F.struct(*[(part[d] if d in some else whole).alias(d) for d in DIMENSIONS]) for some in kept])
+
+    def rows(part: Column) -> Column:
+        amounts = [part[c].alias(c) for c in ("orders", "gmv", "contribution")]
+        return F.transform(subtotals(part), lambda s: F.struct(s.alias("of"), F.lit(0).alias("buyers"), *amounts))
+
+    def one_buyer(subtotal: Column) -> Column:
+        nothing = [F.lit(None).cast(parts.schema[c].dataType).alias(c) for c in ("orders", "gmv", "contribution")]
+        return F.struct(subtotal.alias("of"), F.col("buyer_id").isNotNull().cast("int").alias("buyers"), *nothing)
+
+    own = parts.groupBy("year", "month", "buyer_id").agg(
+        F.collect_list(F.struct(*DIMENSIONS, "orders", "gmv", "contribution")).alias("parts")
+    )
+    buyers = F.transform(F.array_distinct(F.flatten(F.transform("parts", subtotals))), one_buyer)
+    every = own.select("year", "month", F.explode(F.concat(F.flatten(F.transform("parts", rows)), buyers)).alias("row"))
+    return every.groupBy("year", "month", *[F.col("row.of")[d].alias(d) for d in DIMENSIONS]).agg(
+        F.sum("row.orders").alias("orders"),
+        F.sum("row.buyers").alias("buyers"),
+        as_double(F.sum("row.gmv")).alias("gmv"),
+        as_double(F.sum("row.contribution")).alias("contribution"),
     )
