@@ -23,6 +23,7 @@ def test_pickup_failure_model_beats_the_bar_on_later_orders(tables):
     scores = result.scores.collect()
     assert scores and all(0.0 <= r["failure_score"] <= 1.0 for r in scores)
     assert len({r["order_id"] for r in scores}) == len(scores)
+    assert "Join" not in _plan(result.scores)  # scores are stored, not computed again by each reader
 
 
 def test_buyer_value_model_ranks_future_gmv(tables):
