@@ -3,9 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from tradelens.llm import contamination, language_model
+from tradelens.llm import contamination, gru, language_model
 from tradelens.llm.licenses import full_texts, scan_licenses
 from tradelens.llm.mixing import cycled_weights, mix_by_weight, serve_sources, source_targets
 from tradelens.llm.quality import fit_quality, keep_good_quality, score_quality
@@ -58,6 +59,28 @@ def test_document_likelihood(spark, docs_of, monkeypatch, frequent):
         assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_the_network_learns_from_every_document(docs_of):
+    docs = docs_of([prose(20) for _ in range(6)])
+    empty = np.zeros(0, np.int64)
+    vocabulary = language_model.Vocabulary(empty, empty, empty, 6, 126, 20)
+    start = gru.new_model(vocabulary.token_counts())
+    for i in range(6):
+        learnt = language_model.train_model(docs.where(docs.doc_id == i), vocabulary)
+        assert not np.array_equal(learnt["word_bias"], start["word_bias"])
+
+
+def test_long_texts_are_learnt_whole(monkeypatch):
+    monkeypatch.setattr(gru, "PIECE", 8)
+    assert gru._pieces(np.array([0, 20, 21, 29])).tolist() == [0, 8, 16, 20, 21, 29]
+    tokens = np.tile([2, 3, 4, 5], 400)
+    model = gru.new_model(np.ones(6))
+    memory = {name: np.zeros_like(values) for name, values in model.items()}
+    before = gru.score_texts(model, tokens, np.array([0, 1600]))
+    for _ in range(60):
+        gru.train_texts(model, memory, tokens, np.array([0, 1600]))
+    assert gru.score_texts(model, tokens, np.array([0, 1600])) > before / 4
+
+
 def test_mix_gives_each_source_its_share(spark):
     sizes = [(i, s, random.randrange(0, 50)) for i, s in enumerate(random.choices(["a", "b", "c", None], [60, 10, 3, 5], k=3000))]
     docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")

@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 
 CLASSES, WIDTH, HIDDEN, STEPS = 32, 32, 24, 32
+#: Steps after which a long text starts anew in training; scoring runs through whole texts.
+PIECE = 1024
 NAMES = ("inputs", "gates", "change", "classes", "class_bias", "words", "word_bias")
 
 
@@ -37,7 +39,7 @@ def new_model(counts: np.ndarray) -> dict[str, np.ndarray]:
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
     x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))
 
 
 def _step(model: dict, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -98,37 +100,52 @@ def score_texts(model: dict, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarr
     return total
 
 
+def _pieces(bounds: np.ndarray) -> np.ndarray:
+    """``bounds`` with more of them within long texts, so that none takes over :data:`PIECE` steps."""
+    n = np.maximum(-(-np.diff(bounds) // PIECE), 1)
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.append(np.repeat(bounds[:-1], n) + within * PIECE, bounds[-1])
+
+
 def train_texts(model: dict, memory: dict, tokens: np.ndarray, bounds: np.ndarray, rate: float = 0.05) -> None:
-    """One pass over the texts in place: truncated backpropagation through each window, steps by Adagrad."""
+    """One pass over all tokens in place: truncated backpropagation through each window, steps by Adagrad.
+
+    Long texts are learnt in pieces side by side. What does not depend on the next step is computed for a whole window at once.
+    """
+    bounds = _pieces(bounds)
     state = np.zeros((len(bounds) - 1, HIDDEN), np.float32)
     for order, begin, running in _windows(bounds):
-        trace, states, at = [], [], []
-        for step, n in enumerate(running):
-            place = bounds[order[:n]] + begin + step
-            before = state[:n].copy()
-            state[:n], *gates = _step(model, model["inputs"][tokens[place]], before)
-            trace.append((before, *gates))
-            states.append(before)
-            at.append(place)
-        targets = tokens[np.concatenate(at)]
+        ends = np.cumsum(running)
+        rows = [slice(end - n, end) for end, n in zip(ends, running)]
+        targets = tokens[np.concatenate([bounds[order[:n]] + begin + step for step, n in enumerate(running)])]
+        inputs = model["inputs"][targets]
+        before, keep, reset, new = (np.empty((len(targets), HIDDEN), np.float32) for _ in range(4))
+        for at, n in zip(rows, running):
+            before[at] = state[:n]
+            state[:n], keep[at], reset[at], new[at] = _step(model, inputs[at], before[at])
         slopes = {name: np.zeros_like(model[name]) for name in NAMES}
-        _, direct = _outputs(model, np.concatenate(states), targets, slopes)
-        starts = np.append(0, np.cumsum(running))
-        by_input = np.zeros((len(targets), 3 * HIDDEN), np.float32)
+        _, direct = _outputs(model, before, targets, slopes)
+
+        to_change = (1 - keep) * (1 - new * new)
+        to_gates = np.concatenate([(before - new) * keep * (1 - keep), before * reset * (1 - reset)], 1)
+        by_input = np.empty((len(targets), 3 * HIDDEN), np.float32)
+        gates, change = by_input[:, : 2 * HIDDEN], by_input[:, 2 * HIDDEN :]
+        gates_back, change_back = model["gates"].T.copy(), model["change"].T.copy()
         back = np.zeros((running[0], HIDDEN), np.float32)
-        for step in range(len(running) - 1, -1, -1):
-            n, (before, keep, reset, new) = running[step], trace[step]
+        for at, n in zip(reversed(rows), running[::-1]):
             out = back[:n]
-            change = out * (1 - keep) * (1 - new * new)
-            through = change @ model["change"].T
-            gate = np.concatenate([out * (before - new) * keep * (1 - keep), through * before * reset * (1 - reset)], 1)
-            slopes["change"] += (reset * before).T @ change
-            slopes["gates"] += before.T @ gate
-            by_input[starts[step] : starts[step + 1]] = np.concatenate([gate, change], 1)
-            back[:n] = out * keep + through * reset + gate @ model["gates"].T + direct[starts[step] : starts[step + 1]]
-        order_in = np.argsort(targets, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(targets[order_in]) != 0))
-        slopes["inputs"][targets[order_in][first]] = np.add.reduceat(by_input[order_in], first)
+            np.multiply(out, to_change[at], out=change[at])
+            through = change[at] @ change_back
+            np.multiply(np.concatenate([out, through], 1), to_gates[at], out=gates[at])
+            out *= keep[at]
+            through *= reset[at]
+            out += through
+            out += gates[at] @ gates_back
+            out += direct[at]
+        slopes["change"], slopes["gates"] = (reset * before).T @ change, before.T @ gates
+        by_token = np.argsort(targets, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(targets[by_token]) != 0))
+        slopes["inputs"][targets[by_token][first]] = np.add.reduceat(by_input[by_token], first)
         for name in NAMES:
             slope = slopes[name] / len(targets)
             memory[name] += slope * slope

@@ -5,8 +5,8 @@ the most frequent words, the end of a text, and "another word"; which other
 word follows from the counts. Counts of the 262,144 most frequent words go to
 every task. All rarer words find theirs by a distributed join.
 
-The network learns in rounds: every partition trains a copy on its share of
-documents, and the copies are averaged.
+The network learns from every training document once, in rounds: every
+partition trains a copy on its documents of the round, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -115,8 +115,8 @@ def _average(group: pa.Table) -> pa.Table:
     return pa.table({"model": [(total / n.sum()).astype(np.float32).tobytes()], "n": [int(n.sum())]})
 
 
-def train_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2, share: int = 16) -> dict:
-    """Fit the network; each round every partition learns from one of ``share`` parts of its documents, whole texts."""
+def train_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> dict:
+    """Fit the network to all documents, whole texts; each is learnt in one of the ``rounds``, dealt out by its id."""
     model = gru.new_model(vocabulary.token_counts())
 
     def training(model: dict):
@@ -124,7 +124,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2, share:
             own, seen = {k: v.copy() for k, v in model.items()}, 0
             memory = {k: np.zeros_like(v) for k, v in own.items()}
             for batch in batches:
-                for block in text_blocks(batch.column("text"), 1 << 19):
+                for block in text_blocks(batch.column("text"), 1 << 21):
                     words, first = _words(block)
                     tokens, bounds = vocabulary.encode(vocabulary.look_up(words)[1], first)
                     gru.train_texts(own, memory, tokens, bounds)
@@ -135,7 +135,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2, share:
         return train
 
     for turn in range(rounds):
-        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == turn).select("text")
+        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
         copies = part.mapInArrow(training(model), "model binary, n long").withColumn("group", F.spark_partition_id() % 16)
         averaged = copies.groupBy("group").applyInArrow(_average, "model binary, n long").toArrow()  # 16 models at most
         if len(averaged):
