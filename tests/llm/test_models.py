@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -81,6 +82,36 @@ def test_long_texts_are_learnt_whole(monkeypatch):
     assert gru.score_texts(model, tokens, np.array([0, 1600])) > before / 4
 
 
+def test_choices_are_worked_out_in_small_arrays():
+    rng = np.random.default_rng(3)
+    states, targets = rng.normal(0, 1, (100_000, gru.HIDDEN)).astype(np.float32), np.sort(rng.integers(0, 1024, 100_000))
+    model = gru.new_model(np.ones(1024))
+    tracemalloc.start()
+    found, _ = gru._outputs(model, states, targets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == pytest.approx(-math.log(1024), rel=1e-4)
+    assert peak < states.nbytes / 2
+
+
+def test_slopes_are_those_of_the_loss(monkeypatch):
+    monkeypatch.setattr(gru, "CHUNK", 5)
+    rng = np.random.default_rng(5)
+    model = {name: values + rng.normal(0, 0.4, values.shape).astype(np.float32) for name, values in gru.new_model(np.ones(1024)).items()}
+    tokens, bounds = rng.choice([0, 1, 2, 40, 1023], 40), np.array([0, 9, 10, 28, 40])
+    memory = {name: np.zeros_like(values) for name, values in model.items()}
+    gru.train_texts({name: values.copy() for name, values in model.items()}, memory, tokens, bounds)
+    loss = lambda changed: -gru.score_texts(changed, tokens, bounds).sum() / len(tokens)
+    for name in gru.NAMES:
+        at = np.unravel_index(memory[name].argmax(), memory[name].shape)
+        sides = []
+        for by in (0.01, -0.01):
+            changed = model | {name: model[name].copy()}
+            changed[name][at] += by
+            sides.append(loss(changed))
+        assert abs(sides[0] - sides[1]) / 0.02 == pytest.approx(math.sqrt(memory[name][at]), rel=0.02)
+
+
 def test_mix_gives_each_source_its_share(spark):
     sizes = [(i, s, random.randrange(0, 50)) for i, s in enumerate(random.choices(["a", "b", "c", None], [60, 10, 3, 5], k=3000))]
     docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")
