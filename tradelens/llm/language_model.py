@@ -68,7 +68,9 @@ class Vocabulary:
         """Count and token number of each word; 0 and OTHER for one that is not frequent."""
         if not len(self.words):
             return np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        rising = np.argsort(words)  # in this order the search does not jump through memory
+        at = np.empty(len(words), np.int64)
+        at[rising] = np.minimum(np.searchsorted(self.words, words[rising]), len(self.words) - 1)
         known = self.words[at] == words
         return self.counts[at] * known, self.tokens[at] * known
 
